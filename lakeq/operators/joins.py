@@ -1,0 +1,32 @@
+"""Joins against a dimension whose size is not known in advance.
+
+The dimension is broadcast only after counting it: below the limit every
+executor gets a copy and the fact side is never shuffled (so a hot key on
+the fact side costs nothing).  Above it, the join is left to a shuffle join,
+where adaptive execution splits skewed fact partitions at run time.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Largest dimension, in rows, that is broadcast.  At a few hundred bytes a row
+# this keeps the broadcast table well under the default 8 GB hard limit and
+# small next to executor memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner",
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large fact table to a dimension, broadcasting it only when its row count allows."""
+    keys = [on] if isinstance(on, str) else list(on)
+    rows = dim.count()
+    if rows <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), keys, how)
+    log.info("dimension of %d rows is too large to broadcast; using a shuffle join", rows)
+    return fact.join(dim, keys, how)
