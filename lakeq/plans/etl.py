@@ -145,6 +145,16 @@ def run_table(spark: SparkSession, df: DataFrame, table: str, config: EtlConfig,
         weighted.unpersist()
 
 
+def short_error(exc: BaseException) -> str:
+    """The first meaningful line of an error, without the JVM stack."""
+    lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+    for ln in lines:
+        if "Exception" in ln or "Error" in ln or "[" in ln:
+            text = ln.lstrip(": ")
+            return text[:500]
+    return (lines[0] if lines else type(exc).__name__)[:500]
+
+
 def summary_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
     return spark.createDataFrame([r.as_tuple() for r in results], SUMMARY_SCHEMA)
 
@@ -163,8 +173,9 @@ def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None =
             df = catalog.read_table(spark, config.input_database, table)
             results.append(run_table(spark, df, table, config, at))
         except Exception as exc:
-            log.error("table %s failed: %s", table, exc)
-            results.append(TableResult(table, "failed", error=str(exc).strip() or type(exc).__name__))
+            message = short_error(exc)
+            log.error("table %s failed: %s", table, message)
+            results.append(TableResult(table, "failed", error=message))
     summary = summary_frame(spark, results)
     failed = [r.table_name for r in results if r.status == "failed"]
     log.info("ETL summary: %d found, %d processed, %d skipped, %d failed", len(results),

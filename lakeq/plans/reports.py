@@ -186,6 +186,18 @@ def transaction_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_column_profile(dataset(spark, data_dir, TRANSACTIONS))
 
 
+def profile_and_clean(df: DataFrame) -> DataFrame:
+    """Per-column NULL, distinct and empty counts plus the rows cleaning keeps, in one aggregation.
+
+    Works for any column names (dots included) and for map columns, which
+    compare by their entries.
+    """
+    prof = quality.profile(df)
+    kept = (F.col("distinct_rows") - F.col("incomplete_distinct")).alias("kept_rows")
+    return (prof.select(F.explode("columns").alias("c"), kept)
+            .select("c.column_name", "c.null_count", "c.distinct_count", "c.empty_string_count", "kept_rows"))
+
+
 def customer_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each landed customer file."""
     customers = dataset(spark, data_dir, CUSTOMERS)

@@ -120,3 +120,18 @@ def read_back(spark: SparkSession, target: str, fmt: str, schema: T.StructType |
         from lakeq.functions.columns import col_of
         df = df.select(*[col_of(c) for c in columns])
     return df
+
+
+def read_merged(spark: SparkSession, path: str, fmt: str = "parquet",
+                column_order: list[str] | None = None) -> DataFrame:
+    """Read files written before and after columns were added as one table.
+
+    Schemas of all files are merged; a column missing from a file reads as
+    NULL.  ``column_order`` puts the merged columns in a given order.
+    """
+    df = reader(spark, fmt, None, mergeSchema="true").load(path)
+    if column_order:
+        from lakeq.functions.columns import col_of
+        rest = [c for c in df.columns if c not in column_order]
+        df = df.select(*[col_of(c) for c in list(column_order) + rest])
+    return df
