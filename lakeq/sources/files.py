@@ -92,7 +92,7 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, target: str, fmt: str, mode: str = "append",
                 partition_by: list[str] | tuple[str, ...] = (), dynamic_overwrite: bool = False,
-                **options: str) -> None:
+                rebalance: bool = False, **options: str) -> None:
     """Write ``df`` under ``target`` in one of the four formats.
 
     Partition folders are ``name=value`` in the order given.  With
