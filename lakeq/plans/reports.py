@@ -252,3 +252,149 @@ def saved_monthly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "query_results")
     query_id = results.run_query(spark, MONTHLY_LANDINGS_SQL, root, "primary", database=db)
     return results.query_result(spark, root, "primary", query_id)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what the reports above return, in plain SQL over
+# the raw tables registered as views under their own names (DuckDB dialect).
+# The test suite compares each report with its statement.
+
+_CLEAN_TRANSACTIONS_SQL = """
+SELECT DISTINCT * FROM raw_transactions
+WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  AND amount IS NOT NULL AND NOT isnan(amount) AND transaction_date IS NOT NULL
+  AND ingested_at IS NOT NULL AND source_file IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+"""
+
+_CURRENT_CUSTOMERS_SQL = """
+SELECT * FROM raw_customers
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC, name DESC NULLS LAST,
+        email DESC NULLS LAST, created_at DESC NULLS LAST, status DESC NULLS LAST,
+        source_file DESC NULLS LAST) = 1
+"""
+
+CUSTOMER_SALES_ROWS_SQL = f"""
+WITH s AS ({_CLEAN_TRANSACTIONS_SQL}), c AS ({_CURRENT_CUSTOMERS_SQL})
+SELECT s.customer_id, c.name, s.transaction_id, s.amount, s.transaction_date
+FROM s JOIN c ON s.customer_id = c.customer_id
+"""
+
+CUSTOMER_SPEND_TOTALS_SQL = f"""
+WITH s AS ({_CLEAN_TRANSACTIONS_SQL}), c AS ({_CURRENT_CUSTOMERS_SQL})
+SELECT s.customer_id, c.name, SUM(s.amount) AS total_spent
+FROM s JOIN c ON s.customer_id = c.customer_id GROUP BY s.customer_id, c.name
+"""
+
+TOP_SPENDERS_SQL = f"""
+WITH t AS ({CUSTOMER_SPEND_TOTALS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, name, total_spent
+FROM t ORDER BY total_spent DESC, customer_id LIMIT 10
+"""
+
+CUSTOMERS_PER_MONTH_SQL = f"""
+WITH c AS ({_CURRENT_CUSTOMERS_SQL})
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       COUNT(*) AS customer_count
+FROM c GROUP BY 1
+"""
+
+REVENUE_PER_MONTH_SQL = f"""
+SELECT CAST(year(transaction_date) AS INTEGER) AS sale_year, CAST(month(transaction_date) AS INTEGER) AS sale_month,
+       COUNT(*) AS row_count, SUM(amount) AS revenue
+FROM ({_CLEAN_TRANSACTIONS_SQL}) GROUP BY 1, 2
+"""
+
+PRODUCT_TOTALS_SQL = """
+SELECT product_name, COUNT(*) AS row_count, CAST(SUM(sales) AS BIGINT) AS total_sales
+FROM (SELECT DISTINCT * FROM raw_sales
+      WHERE customer_id IS NOT NULL AND product_name IS NOT NULL AND sales IS NOT NULL)
+GROUP BY product_name
+"""
+
+SPEND_PER_CUSTOMER_MONTH_SQL = f"""
+SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       COUNT(*) AS row_count, SUM(amount) AS amount_sum
+FROM ({_CLEAN_TRANSACTIONS_SQL})
+WHERE customer_id IN (SELECT customer_id FROM raw_customers)
+GROUP BY 1, 2
+"""
+
+BLANK_PRODUCT_NAMES_SQL = "SELECT * FROM raw_sales WHERE product_name IS NULL OR product_name = ''"
+
+ORPHAN_CUSTOMER_IDS_SQL = """
+SELECT customer_id, COUNT(*) AS row_count, SUM(amount) AS amount_sum
+FROM raw_transactions
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+STATUS_SPELLINGS_SQL = """
+SELECT status, COUNT(*) AS row_count, COUNT(DISTINCT customer_id) AS customers
+FROM raw_customers GROUP BY status
+"""
+
+LATE_ROWS_SQL = """
+SELECT year, month, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE transaction_date IS NOT NULL
+                        AND year(transaction_date) * 12 + month(transaction_date) < year * 12 + month) AS late_rows,
+       CAST(MAX(CASE WHEN transaction_date IS NOT NULL
+                      AND year(transaction_date) * 12 + month(transaction_date) < year * 12 + month
+                     THEN CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) - transaction_date END) AS INTEGER) AS max_lag_days
+FROM raw_transactions GROUP BY year, month
+"""
+
+ID_CONFLICTS_SQL = """
+SELECT transaction_id, COUNT(DISTINCT (customer_id, product_id, amount, transaction_date)) AS versions,
+       MIN(ingested_at) AS first_ingested_at, MAX(ingested_at) AS last_ingested_at
+FROM raw_transactions GROUP BY transaction_id
+HAVING COUNT(DISTINCT (customer_id, product_id, amount, transaction_date)) >= 2
+"""
+
+LANDED_OBJECTS_NOW_SQL = """
+SELECT file_path, size_bytes, landed_at, puts FROM (
+  SELECT *, COUNT(*) FILTER (WHERE event_type = 'put') OVER (PARTITION BY file_path) AS puts,
+         row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, event_id DESC) AS rn
+  FROM landed_files)
+WHERE rn = 1 AND event_type = 'put'
+"""
+
+TRANSACTION_SURPLUS_COPIES_SQL = """
+SELECT * FROM raw_transactions EXCEPT ALL SELECT DISTINCT * FROM raw_transactions
+"""
+
+DISTINCT_SALES_EXTRACT_SQL = "SELECT DISTINCT * FROM raw_sales"
+
+COMPLETE_POINT_OF_SALE_ROWS_SQL = """
+SELECT * FROM raw_sales_data
+WHERE transaction_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  AND product IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+"""
+
+INCOMPLETE_CUSTOMER_ROWS_SQL = """
+SELECT * FROM raw_customers
+WHERE customer_id IS NULL OR name IS NULL OR email IS NULL OR created_at IS NULL OR status IS NULL
+   OR ingested_at IS NULL OR source_file IS NULL
+"""
+
+REJECTED_TRANSACTION_ROWS_SQL = f"""
+SELECT DISTINCT * FROM raw_transactions EXCEPT SELECT * FROM ({_CLEAN_TRANSACTIONS_SQL})
+"""
+
+TRANSACTION_DUPLICATE_GROUPS_SQL = """
+SELECT *, COUNT(*) AS copies FROM raw_transactions GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+CUSTOMER_FILE_QUALITY_SQL = """
+WITH g AS (SELECT source_file, COUNT(*) AS n,
+                  COUNT(*) - COUNT(DISTINCT (customer_id, name, email, created_at, status, ingested_at)) AS duplicates,
+                  COUNT(*) FILTER (WHERE customer_id IS NULL OR name IS NULL OR email IS NULL OR created_at IS NULL
+                                   OR status IS NULL OR ingested_at IS NULL) AS null_records,
+                  COUNT(*) FILTER (WHERE name IS NULL OR name = '') + COUNT(*) FILTER (WHERE email IS NULL OR email = '')
+                  + COUNT(*) FILTER (WHERE status IS NULL OR status = '') AS empty_strings
+           FROM raw_customers GROUP BY source_file)
+SELECT source_file, n AS total_records, duplicates, null_records, empty_strings,
+       GREATEST(0.0, 100 - null_records / n * 50 - duplicates / n * 30 - empty_strings / n * 20) AS quality_score
+FROM g
+"""

@@ -84,7 +84,7 @@ def recover_partitions(spark: SparkSession, db: str, name: str) -> None:
 
 
 def table_exists(spark: SparkSession, db: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"{quote(db)}.{quote(name)}")
 
 
 def table_properties(spark: SparkSession, db: str, name: str) -> dict[str, str]:

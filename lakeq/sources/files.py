@@ -6,7 +6,9 @@ Text formats are configured so values survive a round trip unchanged:
   empty field, and the reader tells them apart; leading and trailing spaces
   are kept; embedded quotes, commas and newlines are quoted (reading uses
   ``multiLine``, so a CSV file is read by one task); timestamps carry six
-  fractional digits and an offset.
+  fractional digits and an offset.  A row whose only column is NULL is an
+  empty line, which CSV readers skip: single-column tables with NULLs need
+  another format.
 * JSON: NULL fields are written (not omitted); timestamps carry six digits.
 """
 
