@@ -203,19 +203,39 @@ def problem_columns(profile_rows: DataFrame) -> DataFrame:
     return profile_rows.where((F.col("null_count") > 0) | (F.col("empty_string_count") > 0))
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Sketch size of the approximate profile: 2^12 buckets, a relative standard
+# error of about 1.6%, so estimates lie within 5% of the exact count with
+# high probability.
+SKETCH_LG_K = 12
+
+
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    """The column in a type the HLL sketch takes (INT, BIGINT, STRING or BINARY)."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col_of(name)
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return col_of(name).cast("int")
+    if isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)):
+        return F.to_json(_comparable(df, name))
+    return col_of(name).cast("string")
+
+
+def approx_column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Column profile without the whole-row shuffle: exact NULL and empty counts,
-    HyperLogLog++ estimates of distinct non-NULL values.
+    HyperLogLog sketch estimates of distinct non-NULL values.
 
-    One scan with map-side partial aggregation and no shuffle of rows, for
-    tables where exact distinct counts cost too much.
+    One scan with map-side partial aggregation; each task keeps one small
+    sketch per column, and sketches merge, so the cost does not grow with
+    the number of distinct values.  For tables where exact distinct counts
+    cost too much.
     """
     strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count_if(col_of(c).isNull()).alias(f"_n{i}"))
         aggs.append(F.count(col_of(c)).alias(f"_v{i}"))
-        aggs.append(F.approx_count_distinct(_comparable(df, c), rsd).alias(f"_a{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"_a{i}"))
         if c in strings:
             aggs.append(F.count_if(blank(col_of(c))).alias(f"_e{i}"))
     row = df.agg(*aggs)
