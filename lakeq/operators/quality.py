@@ -7,8 +7,9 @@ duplicate counts need it); partial aggregation collapses repeated rows on
 the map side, so even a row repeated billions of times costs one row per
 map task.  Counts of NULLs and empty strings are weighted sums over it, the
 duplicate count is ``sum(w) - count(*)`` and per-column distinct counts are
-unaffected by the grouping.  The whole report is one aggregation, i.e. one
-Spark job, whatever the number of columns.
+unaffected by the grouping.  The whole report is one query of two
+aggregations over the weighted table (sums, and the per-column distinct
+counts), whatever the number of columns.
 
 Definitions (kept as the job has always computed them):
 
@@ -127,10 +128,20 @@ def profile(df: DataFrame, by: list[str] | tuple[str, ...] = (), columns: bool =
         aggs.append(wsum(col_of(c).isNull()).alias(f"_n{i}"))
         if c in strings:
             aggs.append(wsum(blank(col_of(c))).alias(f"_e{i}"))
-        if columns:
-            aggs.append((F.count_distinct(_comparable(view, c))
-                         + F.max(F.when(col_of(c).isNull(), 1).otherwise(0))).cast("long").alias(f"_d{i}"))
     grouped = view.groupBy(*[col_of(k) for k in by]).agg(*aggs) if by else view.agg(*aggs)
+    if columns:
+        # Distinct counts run as their own aggregation: mixed with the sums
+        # above, every expanded row would carry all their inputs too.
+        distinct = [F.count_distinct(_comparable(view, c)).alias(f"_c{i}") for i, c in enumerate(data_cols)]
+        if by:
+            counts = view.groupBy(*[col_of(k).alias(f"_k{j}") for j, k in enumerate(by)]).agg(*distinct)
+            cond = [col_of(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(by)]
+            grouped = grouped.join(counts, cond, "inner").drop(*[f"_k{j}" for j in range(len(by))])
+        else:
+            grouped = grouped.crossJoin(view.agg(*distinct))
+        for i, c in enumerate(data_cols):
+            with_null = F.when(F.col(f"_n{i}") > 0, 1).otherwise(0)
+            grouped = grouped.withColumn(f"_d{i}", (F.col(f"_c{i}") + with_null).cast("long"))
 
     total = F.col("total_records")
     empties = [F.col(f"_e{i}") for i, c in enumerate(data_cols) if c in strings]
