@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 CRAWL_OPTIONS = {
     "parquet": {"mergeSchema": "true"},
     "orc": {"mergeSchema": "true"},
-    "json": dict(READ_OPTIONS["json"]),
+    "json": {**READ_OPTIONS["json"], "inferTimestamp": "true"},
     "csv": {**READ_OPTIONS["csv"], "inferSchema": "true"},
 }
 
@@ -186,3 +186,71 @@ def table_summaries(spark: SparkSession, db: str, prefix: str = "") -> DataFrame
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Order in which column types widen when files of one table disagree: a type
+# widens to the later of the two in its family; across families, to string.
+_NUMERIC_ORDER = ("tinyint", "smallint", "int", "bigint", "float", "double")
+_TIME_ORDER = ("date", "timestamp_ntz", "timestamp")
+
+
+def widen_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The narrowest type that holds values of both types (string when none does)."""
+    if a == b:
+        return a
+    if isinstance(a, T.NullType):
+        return b
+    if isinstance(b, T.NullType):
+        return a
+    names = (a.simpleString(), b.simpleString())
+    for order in (_NUMERIC_ORDER, _TIME_ORDER):
+        if names[0] in order and names[1] in order:
+            return a if order.index(names[0]) >= order.index(names[1]) else b
+    if isinstance(a, T.DecimalType) and names[1] in _NUMERIC_ORDER[4:]:
+        return b
+    if isinstance(b, T.DecimalType) and names[0] in _NUMERIC_ORDER[4:]:
+        return a
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        return widen_schema(a, b)
+    return T.StringType()
+
+
+def widen_schema(a: T.StructType, b: T.StructType) -> T.StructType:
+    """Merge two schemas: columns of ``a`` in order, then new columns of ``b``; shared ones widened."""
+    fields = {f.name: f for f in b.fields}
+    out = [T.StructField(f.name, widen_type(f.dataType, fields[f.name].dataType) if f.name in fields else f.dataType)
+           for f in a.fields]
+    out += [f for f in b.fields if f.name not in {x.name for x in a.fields}]
+    return T.StructType(out)
+
+
+def infer_table_schemas(spark: SparkSession, root: str, prefix: str = "raw_") -> DataFrame:
+    """One schema per table under ``root``, inferred from the content of all its files.
+
+    Files of one format are inferred together by Spark's reader (which
+    already widens across files); the schemas of a table's formats are then
+    widened into one.  Output: table_name, column_name, data_type, position,
+    formats (the formats the table's files use).
+    """
+    files = list_files(spark, root)
+    kept = files.withColumn("format", F.lower(F.regexp_extract("file_path", r"\.([^./]*)$", 1)))
+    kept = kept.withColumn("format", F.when(F.col("format") == "txt", "csv").otherwise(F.col("format")))
+    kept = kept.where(F.col("format").isin("csv", "json", "parquet", "orc") & (F.instr("file_path", "/") > 0))
+    groups = (kept.withColumn("source", F.substring_index("file_path", "/", 1))
+              .groupBy("source", "format").agg(F.count(F.lit(1)).alias("files"))
+              .orderBy("source", "format").collect())
+    schemas: dict[str, T.StructType] = {}
+    formats: dict[str, list[str]] = {}
+    for g in groups:
+        glob = "*.{csv,txt,CSV,TXT}" if g["format"] == "csv" else f"*.{{{g['format']},{g['format'].upper()}}}"
+        schema = (spark.read.format(g["format"]).options(**CRAWL_OPTIONS[g["format"]])
+                  .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+                  .load(f"{root.rstrip('/')}/{g['source']}").schema)
+        name = g["source"]
+        schemas[name] = widen_schema(schemas[name], schema) if name in schemas else schema
+        formats.setdefault(name, []).append(g["format"])
+    from lakeq.config import table_name_for
+    rows = [(table_name_for(src, prefix), f.name, f.dataType.simpleString(), pos, ",".join(formats[src]))
+            for src, schema in sorted(schemas.items()) for pos, f in enumerate(schema.fields, start=1)]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, position int, formats string")

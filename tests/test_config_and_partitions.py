@@ -80,3 +80,17 @@ def test_instant_may_be_a_column(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 1, 0, tzinfo=dt.timezone.utc),)], "ts timestamp")
     out = with_time_partitions(df, ["day"], F.col("ts")).collect()[0]
     assert out.day == 5
+
+
+def test_type_widening():
+    from pyspark.sql import types as T
+
+    from lakeq.sources.crawler import widen_schema, widen_type
+    assert widen_type(T.IntegerType(), T.LongType()) == T.LongType()
+    assert widen_type(T.LongType(), T.DoubleType()) == T.DoubleType()
+    assert widen_type(T.DateType(), T.TimestampType()) == T.TimestampType()
+    assert widen_type(T.LongType(), T.StringType()) == T.StringType()
+    assert widen_type(T.NullType(), T.DateType()) == T.DateType()
+    a = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("x", T.StringType())])
+    b = T.StructType([T.StructField("id", T.LongType()), T.StructField("y", T.DoubleType())])
+    assert widen_schema(a, b).simpleString() == "struct<id:bigint,x:string,y:double>"
