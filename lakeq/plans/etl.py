@@ -15,9 +15,9 @@ Flags combine as: checks off -> every row written, no report; checks on and
 filtering off -> report, every row written; both on -> report, quarantine,
 distinct complete rows written.
 
-``run_tables`` runs that for every table of a database with a prefix; a
-failing table does not stop the others, and the error raised at the end
-names the failed ones and carries the summary.
+``run_tables`` runs that for every table of a database with a prefix (a
+few tables at a time); a failing table does not stop the others, and the
+error raised at the end names the failed ones and carries the summary.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -160,22 +161,28 @@ def summary_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
 
 
 def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None = None,
-               raise_on_failure: bool = True) -> DataFrame:
+               raise_on_failure: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the ETL on every permanent table of the input database with the prefix.
 
     Returns the summary (one row per table).  If any table failed and
     ``raise_on_failure``, raises ``EtlFailure`` after all tables ran.
     """
     at = at or utc_now()
-    results: list[TableResult] = []
-    for table in catalog.list_tables(spark, config.input_database, config.input_table_prefix):
+    tables = catalog.list_tables(spark, config.input_database, config.input_table_prefix)
+
+    def one(table: str) -> TableResult:
         try:
             df = catalog.read_table(spark, config.input_database, table)
-            results.append(run_table(spark, df, table, config, at))
+            return run_table(spark, df, table, config, at)
         except Exception as exc:
             message = short_error(exc)
             log.error("table %s failed: %s", table, message)
-            results.append(TableResult(table, "failed", error=message))
+            return TableResult(table, "failed", error=message)
+
+    # Tables are independent: their Spark jobs may run side by side, which
+    # keeps the cluster busy while a small table's job leaves cores idle.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, tables))
     summary = summary_frame(spark, results)
     failed = [r.table_name for r in results if r.status == "failed"]
     log.info("ETL summary: %d found, %d processed, %d skipped, %d failed", len(results),
