@@ -140,23 +140,36 @@ def processed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawler.partition_row_counts(spark, db)
 
 
-def format_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw table through every pair of formats and back; rows and an exact-match flag."""
+def format_round_trips(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Each raw table through every pair of formats and back; rows and an exact-match flag.
+
+    The writes of one stage are independent Spark jobs and run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = run_folder(spark, "format_round_trips")
+    sources = {table: dataset(spark, data_dir, table) for table in (CUSTOMERS, POINT_OF_SALE)}
+
+    def first(job):
+        table, fmt = job
+        write_table(sources[table], f"{root}/{table}/{fmt}", fmt, "overwrite")
+
+    def second(job):
+        table, fmt1, fmt2 = job
+        once = read_back(spark, f"{root}/{table}/{fmt1}", fmt1, schema=sources[table].schema)
+        write_table(once, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, "overwrite")
+
+    firsts = [(t, f) for t in sources for f in OUTPUT_FORMATS]
+    seconds = [(t, f1, f2) for t, f1 in firsts for f2 in OUTPUT_FORMATS]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(first, firsts))
+        list(pool.map(second, seconds))
     rows = []
-    for table in (CUSTOMERS, POINT_OF_SALE):
-        source = dataset(spark, data_dir, table)
-        schema = source.schema
+    for table, source in sources.items():
         original = weighted_rows(source)
-        for first in OUTPUT_FORMATS:
-            first_dir = f"{root}/{table}/{first}"
-            write_table(source, first_dir, first, "overwrite")
-            once = read_back(spark, first_dir, first, schema=schema)
-            for second in OUTPUT_FORMATS:
-                second_dir = f"{root}/{table}/{first}-{second}"
-                write_table(once, second_dir, second, "overwrite")
-                twice = read_back(spark, second_dir, second, schema=schema)
-                rows.append(_compare(spark, table, first, second, original, twice))
+        for _, fmt1, fmt2 in [j for j in seconds if j[0] == table]:
+            twice = read_back(spark, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, schema=source.schema)
+            rows.append(_compare(spark, table, fmt1, fmt2, original, twice))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

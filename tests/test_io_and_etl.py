@@ -154,3 +154,10 @@ def test_merged_read_pads_missing_columns(spark, workdir):
     spark.createDataFrame([(1,)], "a long").write.parquet(f"{workdir}/m")
     spark.createDataFrame([(2, "x")], "a long, b string").write.mode("append").parquet(f"{workdir}/m")
     assert sorted(spark_rows(read_merged(spark, f"{workdir}/m"))) == [(1, None), (2, "x")]
+
+
+def test_format_round_trips_on_raw_tables(spark, sf0001):
+    from lakeq.plans.etl_jobs import format_round_trips
+    rows = format_round_trips(spark, sf0001).collect()
+    assert len(rows) == 32
+    assert all(r.matches for r in rows)
