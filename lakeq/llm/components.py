@@ -1,0 +1,49 @@
+"""Connected components of a graph whose edges are rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeq.llm.common import materialise
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow ``parent`` pointers to their end, doubling the distance each round."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        moved = materialise(parents.join(above, "parent", "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")), "roots")
+        parents = moved.select("node", "parent")
+        if moved.where("moved").isEmpty():
+            return parents
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the least node it is connected with; ``edges`` has the long columns ``a`` and ``b``.
+
+    Nodes without an edge to another node are left out.  Each round hangs
+    every node below its least neighbour and contracts the trees that result,
+    so the number of rounds grows with the logarithm of the longest path.
+    Rounds are written tables: nothing is held by the driver or one executor.
+    """
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return (pairs.where(F.col("a") != F.col("b"))
+                .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+
+    rest = materialise(ordered(edges), "edges")
+    found = None
+    while found is None or not rest.isEmpty():
+        roots = _roots(rest.groupBy("node").agg(F.min("other").alias("parent")))
+        up = lambda column: (F.col(column) == F.col("from"), roots.select(F.col("node").alias("from"), F.col("parent").alias("to")))
+        if found is None:
+            found = roots
+        else:
+            on, table = up("parent")
+            moved = found.join(table, on, "left").select("node", F.coalesce("to", "parent").alias("parent"))
+            found = moved.unionByName(roots)
+        for column in ("node", "other"):
+            on, table = up(column)
+            rest = rest.join(table, on, "left").withColumn(column, F.coalesce("to", column)).drop("from", "to")
+        rest = materialise(ordered(rest.toDF("a", "b")), "edges")
+    return found.select("node", F.col("parent").alias("component"))
