@@ -59,8 +59,10 @@ def pair_blocks(members: DataFrame, group: str, order: str, size: int) -> DataFr
     (the row's own), ``left`` and ``right`` (the task's two blocks).  However
     large a group is, a task holds about two blocks of it.
     """
-    counts = members.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
-    return (members.join(counts, group)
+    # Written, so that the join deals out both of its sides itself and can split a large group.
+    counts = materialise(members.groupBy(F.col(group).alias("of")).agg(
+        F.ceil(F.count("*") / size).cast("int").alias("blocks")), "group-sizes")
+    return (members.join(counts, F.col(group) == F.col("of")).drop("of")
             .withColumn("block", F.pmod(F.xxhash64(order), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))

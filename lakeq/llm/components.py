@@ -1,22 +1,28 @@
-"""Connected components of a graph whose edges are rows."""
+"""Trees and connected components of graphs whose edges are rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeq.llm.common import materialise
 
 
-def _roots(parents: DataFrame) -> DataFrame:
-    """Follow ``parent`` pointers to their end, doubling the distance each round."""
+def follow_parents(parents: DataFrame) -> DataFrame:
+    """Replace each ``parent`` of a ``node`` by the root above it, ``steps`` away.
+
+    The distance covered doubles each round, so a chain of a million nodes
+    takes twenty rounds.  Parents must not form a cycle.
+    """
+    reached = parents.select("node", "parent", F.lit(1).alias("steps"))
     while True:
-        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        moved = materialise(parents.join(above, "parent", "left").select(
-            "node", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")), "roots")
-        parents = moved.select("node", "parent")
+        above = reached.select(F.col("node").alias("at"), F.col("parent").alias("above"), F.col("steps").alias("further"))
+        moved = materialise(reached.join(above, F.col("parent") == F.col("at"), "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"),
+            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"), F.col("at").isNotNull().alias("moved")), "roots")
+        reached = moved.drop("moved")
         if moved.where("moved").isEmpty():
-            return parents
+            return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,23 +33,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so the number of rounds grows with the logarithm of the longest path.
     Rounds are written tables: nothing is held by the driver or one executor.
     """
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return (pairs.where(F.col("a") != F.col("b"))
-                .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-
-    rest = materialise(ordered(edges), "edges")
-    found = None
-    while found is None or not rest.isEmpty():
-        roots = _roots(rest.groupBy("node").agg(F.min("other").alias("parent")))
-        up = lambda column: (F.col(column) == F.col("from"), roots.select(F.col("node").alias("from"), F.col("parent").alias("to")))
-        if found is None:
-            found = roots
-        else:
-            on, table = up("parent")
-            moved = found.join(table, on, "left").select("node", F.coalesce("to", "parent").alias("parent"))
-            found = moved.unionByName(roots)
-        for column in ("node", "other"):
-            on, table = up(column)
-            rest = rest.join(table, on, "left").withColumn(column, F.coalesce("to", column)).drop("from", "to")
-        rest = materialise(ordered(rest.toDF("a", "b")), "edges")
-    return found.select("node", F.col("parent").alias("component"))
+    def ordered(a: str | Column, b: str | Column, pairs: DataFrame) -> DataFrame:
+        return materialise(pairs.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+                           .where("node != other").distinct(), "edges")
+
+    rest = ordered("a", "b", edges)
+    found = rest.select("node", F.col("node").alias("component")).limit(0)
+    while not rest.isEmpty():
+        roots = follow_parents(rest.groupBy("node").agg(F.min("other").alias("parent")))
+
+        def lifted(table: DataFrame, column: str) -> DataFrame:
+            up = roots.select(F.col("node").alias("from"), F.col("parent").alias("to"))
+            return table.join(up, F.col(column) == F.col("from"), "left").withColumn(column, F.coalesce("to", column)).drop("from", "to")
+
+        found = materialise(lifted(found, "component").unionByName(roots.select("node", F.col("parent").alias("component"))), "components")
+        rest = ordered("node", "other", lifted(lifted(rest, "node"), "other"))
+    return found

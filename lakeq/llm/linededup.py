@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeq.llm.common import WORD, let, n_words, text_of, with_columns
+from lakeq.llm.common import WORD, let, materialise, n_words, text_of, with_columns
 
 # Fewer words in a row are ordinary phrases, headings or notices, which stay.
 MIN_BLOCK_WORDS = 20
@@ -52,8 +52,10 @@ def shared_lines(docs: DataFrame) -> DataFrame:
              .select("doc", "total", F.posexplode("lines").alias("at", "line"))
              .select("doc", "total", "at", F.xxhash64(F.btrim("line", F.lit(" \t\r"))).alias("line_hash"),
                      n_words(F.col("line")).cast("int").alias("size")))
-    first = lines.groupBy("line_hash").agg(F.min(F.struct("doc", "at")).alias("first"))
-    return (lines.join(first, "line_hash").where(F.col("doc") != F.col("first.doc"))
+    # Written, so that the join deals out both of its sides itself and can split a very common line.
+    first = materialise(lines.groupBy(F.col("line_hash").alias("of")).agg(
+        F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-holders")
+    return (lines.join(first, F.col("line_hash") == F.col("of")).where(F.col("doc") != F.col("first.doc"))
             .select("doc", "total", "at", "size", "line_hash", F.xxhash64("first.doc").alias("holder"),
                     F.col("first.at").alias("holder_at")))
 
