@@ -1,6 +1,6 @@
 """Token counts that follow edits without encoding a document again.
 
-A document is cut into segments of about five hundred characters, at places
+A document is cut into segments of about a thousand characters, at places
 where the tokenizer's pre-tokens can't reach across: between a character that
 isn't white space and a space or line end.  A segment tree holds the sums of
 characters and tokens below each node.  An edit touches the segments that
@@ -30,7 +30,7 @@ from lakeq.llm.common import materialise, text_of
 
 # The split into pre-tokens that belongs to the byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SEGMENT = 500
+SEGMENT = 1000
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 EDITS = "array<struct<start:int,removed:int,inserted:string>>"
 
