@@ -12,17 +12,23 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     """Replace each ``parent`` of a ``node`` by the root above it, ``steps`` away.
 
     The distance covered doubles each round, so a chain of a million nodes
-    takes twenty rounds.  Parents must not form a cycle.
+    takes twenty rounds, and only nodes still on their way take part in the
+    next one.  Parents must not form a cycle.
     """
-    reached = parents.select("node", "parent", F.lit(1).alias("steps"))
+    moving, arrived = parents.select("node", "parent", F.lit(1).alias("steps")), None
     while True:
-        above = reached.select(F.col("node").alias("at"), F.col("parent").alias("above"), F.col("steps").alias("further"))
-        moved = materialise(reached.join(above, F.col("parent") == F.col("at"), "left").select(
+        known = moving.withColumn("final", F.lit(False))
+        known = known if arrived is None else known.unionByName(arrived.withColumn("final", F.lit(True)))
+        above = known.select(F.col("node").alias("at"), F.col("parent").alias("above"), F.col("steps").alias("further"), "final")
+        moved = materialise(moving.join(above, F.col("parent") == F.col("at"), "left").select(
             "node", F.coalesce("above", "parent").alias("parent"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"), F.col("at").isNotNull().alias("moved")), "roots")
-        reached = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return reached
+            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
+            F.coalesce("final", F.lit(True)).alias("done")), "roots")  # a parent without a parent is a root
+        there = moved.where("done").drop("done")
+        arrived = there if arrived is None else arrived.unionByName(there)
+        moving = moved.where("NOT done").drop("done")
+        if moving.isEmpty():
+            return arrived
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
