@@ -54,9 +54,8 @@ def parse_partition_list(text: str | None, enabled: bool = True) -> tuple[str, .
 
 
 def run_suffix(run_id: str) -> str:
-    """Suffix of report names: the text after the first '_' of the run id, cut to 16 characters."""
-    tail = run_id.split("_", 1)[1] if "_" in run_id else run_id
-    return tail[:16]
+    """Suffix of report names: the text after the first '_' of the run id."""
+    return run_id.split("_", 1)[1] if "_" in run_id else run_id
 
 
 def utc_now() -> dt.datetime:
@@ -144,6 +143,9 @@ class EtlConfig:
     def report_dir(self, table: str) -> str:
         return f"{self._under_root(self.quality_report_path)}/{table}_{self.suffix}.json"
 
+    def bookmark_dir(self, table: str) -> str:
+        return f"{self._under_root('bookmarks')}/{table}"
+
     @property
     def outputs_root(self) -> str:
         return self._under_root(self.output_path)

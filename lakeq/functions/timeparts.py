@@ -4,6 +4,9 @@ A run pins one UTC instant and derives its time parts from it, so the output
 and the quarantine of one run always land in the same partition.  The instant
 may also be a column, which lets one job play several runs at once (each row
 carrying the instant of the run that reads it).
+
+Dates and time parts of instants are always those of the UTC clock, whatever
+the session's time zone.
 """
 
 from __future__ import annotations
@@ -28,6 +31,17 @@ _EXTRACTORS = {
 }
 
 
+def utc_clock(instant: str | Column) -> Column:
+    """What a UTC clock shows at an instant, as a TIMESTAMP_NTZ."""
+    column = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def utc_date(instant: str | Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return utc_clock(instant).cast("date")
+
+
 def processing_time(at: dt.datetime | Column | None = None) -> Column:
     """The run's processing instant as a TIMESTAMP column.
 
@@ -45,7 +59,7 @@ def processing_time(at: dt.datetime | Column | None = None) -> Column:
 
 def time_part(part: str, at: dt.datetime | Column | None = None) -> Column:
     """Year, month (1-12), day (1-31), hour (0-23) or minute (0-59) of the instant, as INT."""
-    return _EXTRACTORS[part](processing_time(at)).cast("int")
+    return _EXTRACTORS[part](utc_clock(processing_time(at))).cast("int")
 
 
 def check_partition_columns(df: DataFrame, parts: tuple[str, ...] | list[str]) -> None:
@@ -72,7 +86,7 @@ def with_time_partitions(df: DataFrame, parts: tuple[str, ...] | list[str],
     wanted = [p.lower() for p in parts if p.lower() in TIME_PARTS]
     if not wanted:
         return df
-    instant = processing_time(at)
+    instant = utc_clock(processing_time(at))
     exprs: list[Column] = []
     replaced: list[str] = []
     placed: set[str] = set()

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeq.functions.columns import col_of
-from lakeq.operators.clean import clean_rows
-from lakeq.operators.joins import join_dimension
+from lakeq.functions.timeparts import utc_date
 from lakeq.operators.versions import latest_by_key
+from lakeq.session import keep_table
 
 
 def current_customers(customers: DataFrame, key: str = "customer_id",
@@ -25,8 +25,10 @@ def current_customers(customers: DataFrame, key: str = "customer_id",
 
 def customer_sales(customers: DataFrame, clean_sales: DataFrame) -> DataFrame:
     """Inner join of current customers to clean sales on customer_id, one row per matched sale."""
-    dim = current_customers(customers).select("customer_id", "name")
-    return (join_dimension(clean_sales, dim, "customer_id", "inner")
+    # Written first: Spark then knows its size and sends it to the sales if it is small.  If not, the join
+    # deals out both sides itself, and adaptive execution can split the customers with most sales.
+    names = keep_table(current_customers(customers.select("customer_id", "ingested_at", "name")), "customer_names")
+    return (clean_sales.join(names, "customer_id", "inner")
             .select("customer_id", "name", "transaction_id", "amount", "transaction_date"))
 
 
@@ -34,7 +36,7 @@ def customer_spend(customers: DataFrame, clean_sales: DataFrame) -> DataFrame:
     """Total amount per customer with at least one clean sale, with the current name."""
     spend = (clean_sales.groupBy("customer_id")
              .agg(F.sum("amount").alias("total_spent")))
-    names = current_customers(customers).select("customer_id", "name")
+    names = current_customers(customers.select("customer_id", "ingested_at", "name")).select("customer_id", "name")
     return spend.join(names, "customer_id", "inner").select("customer_id", "name", "total_spent")
 
 
@@ -45,15 +47,15 @@ def top_customers(spend: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "customer_id", "name", "total_spent")
 
 
-def month_start(column) -> F.Column:
-    """First day of the UTC calendar month, as a DATE."""
-    return F.trunc(F.to_date(column), "month")
+def month_start(date) -> F.Column:
+    """First day of a date's month."""
+    return F.trunc(date, "month")
 
 
 def monthly_customer_counts(customers: DataFrame) -> DataFrame:
     """Customers created per calendar month (current versions), newest first, NULL month last."""
     current = current_customers(customers)
-    return (current.groupBy(month_start(F.col("created_at")).alias("month"))
+    return (current.groupBy(month_start(utc_date("created_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("customer_count"))
             .orderBy(F.desc_nulls_last("month")))
 
@@ -108,7 +110,7 @@ def late_rows_by_partition(sales: DataFrame) -> DataFrame:
     sale_month = F.year("transaction_date") * 12 + F.month("transaction_date")
     part_month = F.col("year") * 12 + F.col("month")
     late = F.col("transaction_date").isNotNull() & (sale_month < part_month)
-    lag = F.datediff(F.to_date("ingested_at"), F.col("transaction_date"))
+    lag = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
     return (sales.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("total_rows"),
                  F.count_if(late).cast("long").alias("late_rows"),
@@ -125,8 +127,3 @@ def transaction_id_conflicts(sales: DataFrame, id_col: str = "transaction_id",
                  F.min(landed).alias("first_ingested_at"),
                  F.max(landed).alias("last_ingested_at"))
             .where(F.col("versions") >= 2))
-
-
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Distinct complete sales rows."""
-    return clean_rows(sales)

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from lakeq.functions.columns import any_null, any_null_or_nan, blank, col_of
 from lakeq.operators.quality import WEIGHT, weighted_rows
 
-# Largest number of copies of one row that a single task expands; hotter rows
-# are split into chunks of this size that are spread over the cluster first.
-REPLICATION_CHUNK = 1_000_000
+# Copies of one row that are made together; a row with more is spread over tasks in chunks of this size.
+REPLICATION_CHUNK = 100_000
 
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
@@ -58,23 +57,18 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATION_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times and drop that column.
 
-    Rows with more than ``chunk`` copies are first cut into chunks that are
-    hash-spread over the cluster, so no task expands more than ``chunk``
-    copies of one row however hot it is.
+    Every row is first cut into chunks of copies, which are dealt out evenly,
+    so no task makes all copies of a row that holds much of the table.
     """
-    n = F.col(count_col)
     rest = [c for c in df.columns if c != count_col]
-    small = (df.where((n > 0) & (n <= chunk))
-             .select(*[col_of(c) for c in rest], F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_r")))
-    big = df.where(n > chunk)
-    chunks = big.select(
-        *[col_of(c) for c in rest], n.alias("_n"),
-        F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk"))
-    spread = chunks.repartition(F.col("_chunk"), *[col_of(c) for c in rest])
-    expanded = spread.select(
-        *[col_of(c) for c in rest],
-        F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).cast("int"))).alias("_r"))
-    return small.drop("_r").unionByName(expanded.drop("_r"))
+    kept = [col_of(c) for c in rest]
+    n = F.col(count_col)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (df.where(n > 0)
+              .select(*kept, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_chunk"))
+              .select(*kept, F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).cast("int").alias("_copies")))
+    return (chunks.repartition(tasks)
+            .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
 
 
 def surplus_from_weighted(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeq.functions.columns import any_null, any_null_or_nan, blank, col_of
+from lakeq.functions.timeparts import utc_clock
 
 WEIGHT = "_lakeq_copies"
 
@@ -191,7 +192,7 @@ def quality_report(df: DataFrame, table_name: str, at: dt.datetime | Column | No
     """
     metrics = profile(df, by=by, weighted=weighted)
     if isinstance(at, Column):
-        stamp = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        stamp = F.replace(utc_clock(at).cast("string"), F.lit(" "), F.lit("T"))
     else:
         stamp = F.lit(iso_instant(at or dt.datetime.now(dt.timezone.utc)))
     return metrics.select(
@@ -204,14 +205,20 @@ def quality_report(df: DataFrame, table_name: str, at: dt.datetime | Column | No
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column in schema order: position, name, type, nulls, null share, distincts, empties."""
-    report = profile(df)
+    # Nothing here asks for duplicates, so rows are counted as they are, without grouping them.
+    report = profile(df, weighted=df.withColumn(WEIGHT, F.lit(1)))
     return (report.select(F.posexplode("columns").alias("pos", "c"))
             .select((F.col("pos") + 1).cast("int").alias("position"), "c.*"))
 
 
-def problem_columns(profile_rows: DataFrame) -> DataFrame:
-    """The rows of a column profile whose column holds NULLs or empty strings."""
-    return profile_rows.where((F.col("null_count") > 0) | (F.col("empty_string_count") > 0))
+def problem_columns(df: DataFrame) -> DataFrame:
+    """The columns that hold NULLs or empty strings, with both counts, from one pass over the table."""
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    counts = [F.struct(F.lit(c).alias("column_name"), F.count_if(col_of(c).isNull()).alias("null_count"),
+                       (F.count_if(blank(col_of(c))) if c in strings else F.lit(0).cast("long")).alias("empty_string_count"))
+              for c in df.columns]
+    return (df.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+            .where((F.col("null_count") > 0) | (F.col("empty_string_count") > 0)))
 
 
 # Sketch size of the approximate profile: 2^12 buckets, a relative standard
@@ -256,7 +263,9 @@ def approx_column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
             F.lit(c).alias("column_name"),
             F.col(f"_n{i}").cast("long").alias("null_count"),
             (_safe_ratio(F.col(f"_n{i}"), total) * 100).alias("null_percentage"),
-            F.when(F.col(f"_v{i}") > 0, F.greatest(F.col(f"_a{i}"), F.lit(1)))
+            # The sketch passes over the empty string, which is a value too.
+            F.when(F.col(f"_v{i}") > 0, F.greatest(
+                F.col(f"_a{i}") + (F.when(F.col(f"_e{i}") > F.col(f"_n{i}"), 1).otherwise(0) if c in strings else 0), F.lit(1)))
              .otherwise(F.lit(0)).cast("long").alias("approx_distinct"),
             (F.col(f"_e{i}") if c in strings else F.lit(0)).cast("long").alias("empty_string_count"),
         )

@@ -16,7 +16,7 @@ filtering off -> report, every row written; both on -> report, quarantine,
 distinct complete rows written.
 
 ``run_tables`` runs that for every table of a database with a prefix (a
-few tables at a time); a failing table does not stop the others, and the
+few tables at a time), or only on what is new in each if bookmarks are on; a failing table does not stop the others, and the
 error raised at the end names the failed ones and carries the summary.
 """
 
@@ -79,10 +79,13 @@ class EtlFailure(RuntimeError):
         self.summary = summary
 
 
-def write_report(report: DataFrame, target: str) -> str | None:
-    """Save a report as JSON at ``target``; a rerun replaces it; a failure only warns."""
+def write_report(report: DataFrame, target: str, folders: list[str] | tuple[str, ...] = ()) -> str | None:
+    """Save a report as JSON at ``target``; a rerun replaces it; a failure only warns.
+
+    ``folders`` names columns that get a folder, and so a file, for each value.
+    """
     try:
-        report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+        report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*folders).json(target)
         return target
     except Exception as exc:
         log.warning("could not write quality report to %s: %s", target, exc)
@@ -146,20 +149,20 @@ def run_table(spark: SparkSession, df: DataFrame, table: str, config: EtlConfig,
         weighted.unpersist()
 
 
-def short_error(exc: BaseException) -> str:
-    """The first meaningful line of an error, without the JVM stack."""
-    lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
-    for ln in lines:
-        if "Exception" in ln or "Error" in ln or "[" in ln:
-            text = ln.lstrip(": ")
-            return text[:500]
-    return (lines[0] if lines else type(exc).__name__)[:500]
-
-
 def summary_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
     return spark.createDataFrame([r.as_tuple() for r in results], SUMMARY_SCHEMA)
 
 
+def run_bookmarked(spark: SparkSession, table: str, config: EtlConfig, at: dt.datetime) -> TableResult:
+    """Run the ETL on what landed in a registered table since its bookmark."""
+    from lakeq.streaming.incremental import IncrementalEtl, IncrementalSource  # it builds on this module
+
+    rows = catalog.read_table(spark, config.input_database, table)
+    place = catalog.table_storage(spark, config.input_database, table)
+    source = IncrementalSource(place["Location"], rows.schema, place["Provider"].lower(), recursive=False)
+    return IncrementalEtl(spark, table, source, config, config.bookmark_dir(table), at).run(config.bookmark)
+
+
 def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None = None,
                raise_on_failure: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the ETL on every permanent table of the input database with the prefix.
@@ -172,12 +175,13 @@ def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None =
 
     def one(table: str) -> TableResult:
         try:
-            df = catalog.read_table(spark, config.input_database, table)
-            return run_table(spark, df, table, config, at)
+            catalog.check_location(spark, config.input_database, table)
+            if config.bookmark != "disable":
+                return run_bookmarked(spark, table, config, at)
+            return run_table(spark, catalog.read_table(spark, config.input_database, table), table, config, at)
         except Exception as exc:
-            message = short_error(exc)
-            log.error("table %s failed: %s", table, message)
-            return TableResult(table, "failed", error=message)
+            log.error("table %s failed: %s", table, exc)
+            return TableResult(table, "failed", error=str(exc))
 
     # Tables are independent: their Spark jobs may run side by side, which
     # keeps the cluster busy while a small table's job leaves cores idle.
@@ -194,7 +198,7 @@ def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None =
 
 
 def run_job(spark: SparkSession, arguments: dict[str, str], run_id: str | None = None,
-            at: dt.datetime | None = None) -> DataFrame:
-    """Entry point from the eleven string arguments; validates them before reading."""
-    config = EtlConfig.from_arguments(arguments, run_id=run_id)
+            at: dt.datetime | None = None, bookmark: str = "disable") -> DataFrame:
+    """Entry point from the eleven string arguments and the bookmark mode; validates them before reading."""
+    config = EtlConfig.from_arguments(arguments, run_id=run_id, bookmark=bookmark)
     return run_tables(spark, config, at)

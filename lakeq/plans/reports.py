@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeq.config import EtlConfig
-from lakeq.functions.columns import col_of
+from lakeq.functions.columns import any_null_or_nan
 from lakeq.operators import analytics, clean, landing, quality, versions
 from lakeq.plans import etl
 from lakeq.plans.lake import (CUSTOMERS, LANDING_LOG, POINT_OF_SALE, RAW_TABLES, RUN_AT, RUN_ID,
                               SALES_EXTRACT, TRANSACTIONS, dataset, register_datasets)
 from lakeq.session import run_folder
 from lakeq.sources import catalog, results
-from lakeq.sources.files import read_back
+from lakeq.sources.files import read_back, write_table
 
 
 # ---------------------------------------------------------------- previews
@@ -122,16 +122,16 @@ def raw_sources_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_in_waves(spark: SparkSession, rows: DataFrame, keys: list[str], order: list[str],
                     wave_col: F.Column, name: str) -> DataFrame:
-    """Upsert ``rows`` into a Parquet target in two waves, then the first wave again.
+    """Upsert ``rows`` into a Parquet target in two waves.
 
     Each merge writes a new version folder of the target, so a reader never
-    sees a half-written table; re-applying a wave changes nothing.
+    sees a half-written table.
     """
     root = run_folder(spark, name)
     first = rows.where(wave_col)
     second = rows.where(~wave_col | wave_col.isNull())
     target = None
-    for i, batch in enumerate([first, second, first]):
+    for i, batch in enumerate([first, second]):
         merged = versions.merge_latest(target, batch, keys, order)
         path = f"{root}/version={i}"
         merged.write.mode("overwrite").parquet(path)
@@ -156,12 +156,11 @@ def current_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested quality record of each raw_ table, as the ETL writes it."""
-    frames = [quality.quality_report(dataset(spark, data_dir, t), t, RUN_AT) for t in RAW_TABLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The nested quality record of each raw_ table, saved like the ETL does and read back."""
+    config = EtlConfig(output_root=run_folder(spark, "quality_reports"), run_id=RUN_ID)
+    for t in RAW_TABLES:
+        etl.write_report(quality.quality_report(dataset(spark, data_dir, t), t, RUN_AT), config.report_dir(t))
+    return spark.read.schema(quality.REPORT_SCHEMA).json([config.report_dir(t) for t in RAW_TABLES])
 
 
 def customer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +172,7 @@ def raw_problem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of each raw_ table holding NULLs or empty strings."""
     frames = []
     for t in RAW_TABLES:
-        prof = quality.problem_columns(quality.column_profile(dataset(spark, data_dir, t)))
+        prof = quality.problem_columns(dataset(spark, data_dir, t))
         frames.append(prof.select(F.lit(t).alias("table_name"), "column_name", "null_count", "empty_string_count"))
     out = frames[0]
     for f in frames[1:]:
@@ -201,16 +200,21 @@ def profile_and_clean(df: DataFrame) -> DataFrame:
 def customer_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each landed customer file."""
     customers = dataset(spark, data_dir, CUSTOMERS)
-    prof = quality.profile(customers, by=["source_file"], columns=False)
-    return prof.select("source_file", "total_records", "duplicates", "null_records",
+    # Grouped by a copy of the column, so that the column itself is profiled like any other.
+    prof = quality.profile(customers.withColumn("file", F.col("source_file")), by=["file"], columns=False)
+    return prof.select(F.col("file").alias("source_file"), "total_records", "duplicates", "null_records",
                        F.col("empty_strings"), "quality_score")
 
 
 # ---------------------------------------------------------------- cleaning steps
 
 def transaction_surplus_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surplus copies of repeated transaction rows, as the quarantine holds them."""
-    return clean.surplus_duplicates(dataset(spark, data_dir, TRANSACTIONS))
+    """Surplus copies of repeated transaction rows, written to the quarantine and read back."""
+    rows = dataset(spark, data_dir, TRANSACTIONS)
+    config = EtlConfig(output_root=run_folder(spark, "quarantine"), run_id=RUN_ID, enable_partitioning=False)
+    target = config.quarantine_dir(TRANSACTIONS)
+    write_table(clean.surplus_duplicates(rows), target, config.output_format, "overwrite")
+    return read_back(spark, target, config.output_format, rows.schema)
 
 
 def distinct_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,9 +233,9 @@ def incomplete_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct transaction rows the cleaning step does not keep (set difference)."""
+    """Distinct transaction rows the cleaning step does not keep: the incomplete ones."""
     tx = dataset(spark, data_dir, TRANSACTIONS)
-    return clean.except_distinct(tx, clean.clean_rows(tx))
+    return clean.deduplicate(tx.where(any_null_or_nan(tx)))
 
 
 def transaction_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +255,7 @@ def saved_monthly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     db = register_datasets(spark, data_dir, [TRANSACTIONS])
     root = run_folder(spark, "query_results")
     query_id = results.run_query(spark, MONTHLY_LANDINGS_SQL, root, "primary", database=db)
-    return results.query_result(spark, root, "primary", query_id)
+    return results.query_result(spark, root, query_id)
 
 
 # ---------------------------------------------------------------- reference SQL

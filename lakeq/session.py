@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lakeq job relies on: UTC wall clock for time partitions and
 # adaptive execution for shuffle sizing, skew splitting and join re-planning.
@@ -74,6 +74,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakeq/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the shared root and read it back: its work is never repeated."""
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, name: str) -> str:
     """Create a new database with a unique name and return that name."""
     db = f"{name}_{uuid.uuid4().hex[:10]}".lower()

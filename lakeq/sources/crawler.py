@@ -68,8 +68,10 @@ def _escape(text: str) -> str:
     return re.escape(text)
 
 
-def _location(root: str, source: str, files: list[str]) -> str:
-    return f"{root.rstrip('/')}/{source}"
+def loose_files(files: DataFrame) -> dict[str, str]:
+    """Files directly under the root, by the name of the table each one forms."""
+    rows = files.where(F.instr("file_path", "/") == 0).select("file_path").collect()
+    return {r["file_path"].rsplit(".", 1)[0]: r["file_path"] for r in rows}
 
 
 def crawl(spark: SparkSession, root: str, prefix: str = "raw_", db: str | None = None) -> CrawlResult:
@@ -84,8 +86,7 @@ def crawl(spark: SparkSession, root: str, prefix: str = "raw_", db: str | None =
     files = list_files(spark, root)
     plan = plan_tables(files, prefix=prefix).cache()
     rows = plan.collect()
-    loose = {r["file_path"].rsplit(".", 1)[0]: r["file_path"]
-             for r in files.where(F.instr("file_path", "/") == 0).select("file_path").collect()}
+    loose = loose_files(files)
     registered, rejected = [], []
     for r in rows:
         if r["status"] != "ok":
@@ -122,8 +123,9 @@ def recrawl(spark: SparkSession, root: str, db: str, prefix: str = "raw_") -> Da
     the table (its files stay).  Tables whose folder vanished are kept.
     """
     changes: list[tuple[str, str, str]] = []
-    present = {r["table_name"]: r for r in plan_tables(list_files(spark, root), prefix=prefix)
-               .where(F.col("status") == "ok").collect()}
+    files = list_files(spark, root)
+    loose = loose_files(files)
+    present = {r["table_name"]: r for r in plan_tables(files, prefix=prefix).where(F.col("status") == "ok").collect()}
     for table in catalog.list_tables(spark, db, prefix):
         props = catalog.table_properties(spark, db, table)
         if props.get(catalog.CRAWLED_PROPERTY) != "true":
@@ -132,7 +134,8 @@ def recrawl(spark: SparkSession, root: str, db: str, prefix: str = "raw_") -> Da
             log.warning("files of table %s.%s vanished; the table is kept", db, table)
             continue
         fmt = present[table]["format"]
-        location = f"{root.rstrip('/')}/{present[table]['source_name']}"
+        source = present[table]["source_name"]
+        location = f"{root.rstrip('/')}/{loose.get(source, source)}"
         old = {c.name: c for c in spark.catalog.listColumns(f"{catalog.quote(db)}.{catalog.quote(table)}")}
         new_schema = _infer_schema(spark, location, fmt)
         new = {f.name: f for f in new_schema.fields}
@@ -206,6 +209,12 @@ def widen_type(a: T.DataType, b: T.DataType) -> T.DataType:
     for order in (_NUMERIC_ORDER, _TIME_ORDER):
         if names[0] in order and names[1] in order:
             return a if order.index(names[0]) >= order.index(names[1]) else b
+    whole = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 20}  # digits that hold every value
+    sized = [T.DecimalType(whole[x.simpleString()], 0) if x.simpleString() in whole else x for x in (a, b)]
+    if all(isinstance(x, T.DecimalType) for x in sized):
+        scale = max(x.scale for x in sized)
+        digits = max(x.precision - x.scale for x in sized) + scale
+        return T.DecimalType(digits, scale) if digits <= 38 else T.DoubleType()
     if isinstance(a, T.DecimalType) and names[1] in _NUMERIC_ORDER[4:]:
         return b
     if isinstance(b, T.DecimalType) and names[0] in _NUMERIC_ORDER[4:]:
@@ -235,10 +244,11 @@ def infer_table_schemas(spark: SparkSession, root: str, prefix: str = "raw_") ->
     files = list_files(spark, root)
     kept = files.withColumn("format", F.lower(F.regexp_extract("file_path", r"\.([^./]*)$", 1)))
     kept = kept.withColumn("format", F.when(F.col("format") == "txt", "csv").otherwise(F.col("format")))
-    kept = kept.where(F.col("format").isin("csv", "json", "parquet", "orc") & (F.instr("file_path", "/") > 0))
+    kept = kept.where(F.col("format").isin("csv", "json", "parquet", "orc"))
     groups = (kept.withColumn("source", F.substring_index("file_path", "/", 1))
               .groupBy("source", "format").agg(F.count(F.lit(1)).alias("files"))
               .orderBy("source", "format").collect())
+    loose = {path: name for name, path in loose_files(files).items()}
     schemas: dict[str, T.StructType] = {}
     formats: dict[str, list[str]] = {}
     for g in groups:
@@ -247,6 +257,8 @@ def infer_table_schemas(spark: SparkSession, root: str, prefix: str = "raw_") ->
                   .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
                   .load(f"{root.rstrip('/')}/{g['source']}").schema)
         name = g["source"]
+        if name in loose:
+            name = loose[name]
         schemas[name] = widen_schema(schemas[name], schema) if name in schemas else schema
         formats.setdefault(name, []).append(g["format"])
     from lakeq.config import table_name_for

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from lakeq.config import OUTPUT_FORMATS
+from lakeq.functions.columns import col_of
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -100,8 +101,12 @@ def write_table(df: DataFrame, target: str, fmt: str, mode: str = "append",
     Partition folders are ``name=value`` in the order given.  With
     ``dynamic_overwrite`` an overwrite replaces only the partitions this write
     touches, which makes re-running a partition's write idempotent.
+    ``rebalance`` gathers the rows of each partition folder in few tasks, and
+    so in few files; a large folder still gets several.
     """
     fmt = check_format(fmt)
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *[col_of(c) for c in partition_by])
     w = df.write.format(fmt).mode(mode).options(**WRITE_OPTIONS[fmt]).options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -119,7 +124,6 @@ def read_back(spark: SparkSession, target: str, fmt: str, schema: T.StructType |
     """
     df = reader(spark, fmt, schema).load(target)
     if columns:
-        from lakeq.functions.columns import col_of
         df = df.select(*[col_of(c) for c in columns])
     return df
 
@@ -133,7 +137,6 @@ def read_merged(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     df = reader(spark, fmt, None, mergeSchema="true").load(path)
     if column_order:
-        from lakeq.functions.columns import col_of
         rest = [c for c in df.columns if c not in column_order]
         df = df.select(*[col_of(c) for c in list(column_order) + rest])
     return df

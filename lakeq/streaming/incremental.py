@@ -9,22 +9,21 @@ files when the job starts again.
 
 Each batch is one cleaning run: the quality report, the quarantine and the
 clean output of ``lakeq.plans.etl``, from one persisted weighted table.  A
-replayed batch must not write twice, so output and quarantine are written
-with *dynamic partition overwrite* (a replay replaces exactly the
-partitions of its run), and the report and the consumed-files record are
-written under names derived from the batch id.  Runs therefore need
-partition parts at least as fine as their schedule (daily runs: down to
-``day``); a run that would replace another run's partition is refused.
-
-The run instant may be one pinned instant per run (the normal case) or a
-column computed from each row, which replays a series of earlier runs at
-once: rows are then grouped by their run instant, and copies never
-collapse across runs.
+replayed batch must replace what it wrote before and nothing else, on
+whatever day it is replayed.  So its run instant and a unique name are stored
+before anything is written, and output and quarantine get a last folder level
+``etl_batch=<name>``, which a replay overwrites.  Any number of runs may thus
+write to the same time partition.  Readers see the batch name as a column
+and may drop it.
+
+The run instant may be one instant per run (the normal case) or a column
+computed from each row, which replays a series of earlier runs at once: rows
+are then grouped by their run instant, and copies never collapse across runs.
 
 Modes: ``enable`` (the above), ``disable`` (read everything, append; a
 rerun writes the same rows again) and ``pause`` (read what arrived since
-the bookmark, write it, but leave the bookmark where it was, so the next
-enabled run reads it again).
+the bookmark and write it, but store nothing, so the next enabled run reads
+it again).
 """
 
 from __future__ import annotations
@@ -33,17 +32,19 @@ import dataclasses
 import datetime as dt
 import logging
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeq.config import BOOKMARK_MODES, EtlConfig, utc_now
-from lakeq.functions.columns import col_of
-from lakeq.functions.timeparts import check_partition_columns, processing_time, with_time_partitions
+from lakeq.functions.columns import any_null_or_nan, col_of
+from lakeq.functions.timeparts import check_partition_columns, processing_time, utc_date, with_time_partitions
 from lakeq.operators.clean import clean_table
-from lakeq.operators.quality import quality_report, weighted_rows
+from lakeq.operators.quality import WEIGHT, quality_report, weighted_rows
 from lakeq.plans import etl
 from lakeq.sources.files import READ_OPTIONS, write_table
 
@@ -51,6 +52,7 @@ log = logging.getLogger(__name__)
 
 RUN_AT = "_lakeq_run_at"
 INPUT_FILE = "_lakeq_input_file"
+BATCH = "etl_batch"
 
 CONSUMED_SCHEMA = T.StructType([
     T.StructField("input_file", T.StringType()),
@@ -69,19 +71,17 @@ class IncrementalSource:
     schema: T.StructType
     fmt: str = "parquet"
     file_column: str | None = None   # data column naming the landed file, if the data carries one
+    recursive: bool = True           # any folders; if False, ``name=value`` folders are partition columns
 
-    def batch_reader(self, spark: SparkSession):
-        return (spark.read.format(self.fmt).schema(self.schema).options(**READ_OPTIONS.get(self.fmt, {}))
-                .option("recursiveFileLookup", "true"))
-
-    def stream_reader(self, spark: SparkSession):
-        return (spark.readStream.format(self.fmt).schema(self.schema).options(**READ_OPTIONS.get(self.fmt, {}))
-                .option("recursiveFileLookup", "true"))
+    def reader(self, spark: SparkSession, stream: bool = False):
+        start = spark.readStream if stream else spark.read
+        return (start.format(self.fmt).schema(self.schema).options(**READ_OPTIONS.get(self.fmt, {}))
+                .option("recursiveFileLookup", str(self.recursive).lower()))
 
 
 @dataclasses.dataclass(frozen=True)
 class StatePaths:
-    """The bookmark of one table: streaming checkpoint and consumed-files record."""
+    """The bookmark of one table: streaming checkpoint, batches begun and consumed-files record."""
 
     root: str
 
@@ -93,15 +93,8 @@ class StatePaths:
     def consumed(self) -> str:
         return f"{self.root}/consumed"
 
-    @property
-    def partitions(self) -> str:
-        return f"{self.root}/partitions"
-
-
-def _instant(batch: DataFrame, run_instant: dt.datetime | Callable[[DataFrame], Column] | None) -> Column:
-    if callable(run_instant):
-        return run_instant(batch)
-    return processing_time(run_instant or utc_now())
+    def batch(self, batch_id: str) -> str:
+        return f"{self.root}/batches/{batch_id}"
 
 
 class IncrementalEtl:
@@ -109,126 +102,126 @@ class IncrementalEtl:
 
     def __init__(self, spark: SparkSession, table: str, source: IncrementalSource, config: EtlConfig,
                  state_root: str,
-                 run_instant: dt.datetime | Callable[[DataFrame], Column] | None = None,
-                 on_batch_written: Callable[[int], None] | None = None):
-        if not config.partition_columns:
-            raise ValueError("incremental runs need time partitions so that a replay can replace its own output")
+                 run_instant: dt.datetime | Callable[[DataFrame], Column] | None = None):
         self.spark = spark
         self.table = table
         self.source = source
         self.config = config
         self.state = StatePaths(state_root.rstrip("/"))
         self.run_instant = run_instant
-        self.on_batch_written = on_batch_written
 
     # ------------------------------------------------------------ one batch
 
-    def process(self, batch: DataFrame, batch_id: str, record: bool = True) -> None:
-        """Clean one batch of landed rows and write report, quarantine, output and consumed record."""
-        spark = self.spark
-        config = self.config
-        parts = list(config.partition_columns)
-        data_cols = [c for c in batch.columns if c != INPUT_FILE]
-        check_partition_columns(batch.select(*[col_of(c) for c in data_cols]), parts)
-        rows = batch.withColumn(RUN_AT, _instant(batch, self.run_instant))
-        if rows.isEmpty():
-            log.info("%s batch %s: no new rows", self.table, batch_id)
-            return
-        data = rows.drop(INPUT_FILE)
+    def begin(self, batch_id: str) -> tuple[dt.datetime, str]:
+        """The run instant and unique name of a batch, as stored when it was first begun."""
+        path, schema = self.state.batch(batch_id), "run_at string, name string"
+        try:
+            begun = self.spark.read.schema(schema).json(path).first()
+        except AnalysisException:  # the batch is new
+            begun = None
+        if begun is None:
+            at = self.run_instant if isinstance(self.run_instant, dt.datetime) else utc_now()
+            begun = (at.isoformat(), f"{batch_id}-{uuid4().hex}")
+            self.spark.createDataFrame([begun], schema).coalesce(1).write.mode("overwrite").json(path)
+        return dt.datetime.fromisoformat(begun[0]), begun[1]
+
+    def process(self, batch: DataFrame, at: dt.datetime, name: str) -> etl.TableResult:
+        """Clean one batch of landed rows and write its report, quarantine and output."""
+        config, parts = self.config, list(self.config.partition_columns)
+        data = batch.drop(INPUT_FILE)
+        check_partition_columns(data, parts)
+        instant = self.run_instant(batch) if callable(self.run_instant) else processing_time(at)
+        data = data.withColumn(RUN_AT, instant)
+        out, report_path = config.output_dir(self.table), None
+
+        def write(rows: DataFrame, target: str) -> None:
+            stamped = with_time_partitions(rows, parts, F.col(RUN_AT)).withColumn(BATCH, F.lit(name))
+            self.write(stamped.select(*[col_of(c) for c in stamped.columns if c != RUN_AT]), target)
+
         weighted = weighted_rows(data, by=[RUN_AT]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            targets = (with_time_partitions(weighted.select(RUN_AT), parts, F.col(RUN_AT))
-                       .select(*parts).distinct())
-            self._claim_partitions(targets, batch_id)
-            report = quality_report(data, self.table, at=F.col(RUN_AT), by=[RUN_AT], weighted=weighted)
-            etl.write_report(report.drop(RUN_AT),
-                             f"{config.report_dir(self.table)[:-len('.json')]}_batch{batch_id}.json")
+            total, distinct, dropped = weighted.agg(
+                F.coalesce(F.sum(WEIGHT), F.lit(0)), F.count("*"), F.count_if(any_null_or_nan(data))).first()
+            if not total:
+                log.info("%s has no new rows", self.table)
+                return etl.TableResult(self.table, "skipped", 0, 0, 0, 0)
+            if config.enable_quality_checks:
+                report = quality_report(data, self.table, at=F.col(RUN_AT), by=[RUN_AT], weighted=weighted)
+                report_path = etl.write_report(report.withColumn("run_day", utc_date(RUN_AT)).drop(RUN_AT),
+                                               f"{config.report_dir(self.table).removesuffix('.json')}_{name}.json", ["run_day"])
+            if not (config.enable_quality_checks and config.filter_bad_data):
+                write(data, out)
+                return etl.TableResult(self.table, "processed", total, 0, 0, total, report_path, out)
             cleaned = clean_table(data, weighted=weighted, by=[RUN_AT])
-
-            def stamped(df: DataFrame) -> DataFrame:
-                out = with_time_partitions(df, parts, F.col(RUN_AT))
-                return out.select(*[col_of(c) for c in out.columns if c != RUN_AT])
-
-            write_table(stamped(cleaned.kept), config.output_dir(self.table), config.output_format,
-                        "overwrite", parts, dynamic_overwrite=True, rebalance=True)
-            if self.on_batch_written is not None:
-                self.on_batch_written(batch_id)
-            write_table(stamped(cleaned.surplus), config.quarantine_dir(self.table), config.output_format,
-                        "overwrite", parts, dynamic_overwrite=True, rebalance=True)
-            if record:
-                self._record(rows, batch_id)
+            write(cleaned.kept, out)
+            if total > distinct:
+                write(cleaned.surplus, config.quarantine_dir(self.table))
+            return etl.TableResult(self.table, "processed", total, total - distinct, dropped, distinct - dropped, report_path, out)
         finally:
             weighted.unpersist()
 
-    def _claim_partitions(self, targets: DataFrame, batch_id: str) -> None:
-        """Refuse to replace a partition that another run already wrote."""
-        path = f"{self.state.partitions}/batch={batch_id}"
-        try:
-            earlier = self.spark.read.parquet(self.state.partitions).where(F.col("batch") != str(batch_id))
-            clash = targets.join(earlier.drop("batch"), list(targets.columns), "inner")
-            if not clash.isEmpty():
-                raise RuntimeError(
-                    f"batch {batch_id} of {self.table} would replace partitions written by an earlier run; "
-                    "use finer time partitions for this schedule")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        targets.write.mode("overwrite").parquet(path)
-
-    def _record(self, rows: DataFrame, batch_id: str) -> None:
+    def write(self, rows: DataFrame, target: str) -> None:
+        """Write a batch's rows; a replay replaces the folders of its own batch."""
+        write_table(rows, target, self.config.output_format, "overwrite", [*self.config.partition_columns, BATCH],
+                    dynamic_overwrite=True, rebalance=True)
+
+    def _record(self, batch: DataFrame, at: dt.datetime, batch_id: str) -> None:
         key = col_of(self.source.file_column) if self.source.file_column else F.col(INPUT_FILE)
-        record = (rows.groupBy(F.col(INPUT_FILE).alias("input_file"), key.cast("string").alias("file_key"))
-                  .agg(F.min(F.to_date(F.col(RUN_AT))).alias("run_day"),
-                       F.min(F.col(RUN_AT)).alias("run_at"),
-                       F.count(F.lit(1)).alias("rows_read")))
+        instant = self.run_instant(batch) if callable(self.run_instant) else processing_time(at)
+        record = (batch.select(F.col(INPUT_FILE).alias("input_file"), key.cast("string").alias("file_key"), instant.alias("run_at"))
+                  .groupBy("input_file", "file_key")
+                  .agg(F.min(utc_date("run_at")).alias("run_day"), F.min("run_at").alias("run_at"), F.count("*").alias("rows_read")))
         record.write.mode("overwrite").parquet(f"{self.state.consumed}/batch={batch_id}")
 
     # ------------------------------------------------------------ runs
 
-    def run(self, mode: str = "enable") -> None:
-        """One run in the given bookmark mode."""
+    def run(self, mode: str = "enable") -> etl.TableResult:
+        """One run in the given bookmark mode; returns what it did."""
         if mode not in BOOKMARK_MODES:
             raise ValueError(f"unknown bookmark mode {mode!r}; use one of {BOOKMARK_MODES}")
-        if mode == "enable":
-            self._run_enabled()
-        elif mode == "pause":
-            self._run_paused()
-        else:
-            self._run_disabled()
-
-    def _run_enabled(self) -> None:
-        stream = (self.source.stream_reader(self.spark).load(self.source.path)
+        return {"enable": self._run_enabled, "pause": self._run_paused, "disable": self._run_disabled}[mode]()
+
+    def _run_enabled(self) -> etl.TableResult:
+        results = []
+
+        def one(batch: DataFrame, number: int) -> None:
+            at, name = self.begin(f"b{number}")
+            results.append(self.process(batch, at, name))
+            self._record(batch, at, f"b{number}")
+
+        stream = (self.source.reader(self.spark, stream=True).load(self.source.path)
                   .select("*", F.col("_metadata.file_path").alias(INPUT_FILE)))
-        query = (stream.writeStream
-                 .foreachBatch(lambda df, batch_id: self.process(df, f"b{batch_id}"))
-                 .option("checkpointLocation", self.state.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
+        query = (stream.writeStream.foreachBatch(one).option("checkpointLocation", self.state.checkpoint)
+                 .trigger(availableNow=True).start())
         query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"incremental run of {self.table} failed: {query.exception()}")
-
-    def _new_input(self) -> DataFrame:
-        rows = (self.source.batch_reader(self.spark).load(self.source.path)
-                .select("*", F.col("_metadata.file_path").alias(INPUT_FILE)))
+        done = [r for r in results if r.status == "processed"]  # a replay and new files make two batches
+        if not done:
+            return etl.TableResult(self.table, "skipped", 0, 0, 0, 0)
+        sums = {f: sum(getattr(r, f) for r in done) for f in ("rows_in", "quarantined", "dropped", "rows_out")}
+        return dataclasses.replace(done[-1], **sums)
+
+    def _run_paused(self) -> etl.TableResult:
+        """Process the files that arrived since the bookmark, and store nothing about it."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.source.path)
+                 .select(F.col("_metadata.file_path").alias("input_file")))
         try:
-            consumed = self.spark.read.parquet(self.state.consumed).select(
-                F.col("input_file").alias(INPUT_FILE)).distinct()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return rows
-            raise
-        return rows.join(consumed, INPUT_FILE, "left_anti")
-
-    def _run_paused(self) -> None:
-        """Process input that arrived since the bookmark without advancing it."""
-        self.process(self._new_input(), f"pause-{utc_now().strftime('%Y%m%dT%H%M%S%f')}", record=False)
-
-    def _run_disabled(self) -> None:
+            files = files.join(self.consumed_files(), "input_file", "left_anti")
+        except AnalysisException:  # nothing was consumed yet
+            pass
+        # Spark's own file listing is held by the driver in the same way.
+        new = [r["input_file"] for r in files.collect()]
+        if not new:
+            return etl.TableResult(self.table, "skipped", 0, 0, 0, 0)
+        rows = (self.source.reader(self.spark).option("basePath", self.source.path).load(new)
+                .select("*", F.col("_metadata.file_path").alias(INPUT_FILE)))
+        at = self.run_instant if isinstance(self.run_instant, dt.datetime) else utc_now()
+        return self.process(rows, at, f"pause-{uuid4().hex}")
+
+    def _run_disabled(self) -> etl.TableResult:
         """Read all input and run the plain ETL (append)."""
-        rows = self.source.batch_reader(self.spark).load(self.source.path)
+        rows = self.source.reader(self.spark).load(self.source.path)
         at = self.run_instant if isinstance(self.run_instant, dt.datetime) else None
-        etl.run_table(self.spark, rows, self.table, self.config, at)
+        return etl.run_table(self.spark, rows, self.table, self.config, at)
 
     # ------------------------------------------------------------ state
 

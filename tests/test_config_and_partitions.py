@@ -29,7 +29,7 @@ def test_argument_parsing():
     assert config.filter_bad_data is False
     assert config.partition_columns == ("year", "month", "hour")
     assert config.output_dir("raw_sales") == "/lake/processed/raw_sales"
-    assert config.report_dir("raw_sales") == "/lake/quality-reports/raw_sales_0123456789abcdef.json"
+    assert config.report_dir("raw_sales") == "/lake/quality-reports/raw_sales_0123456789abcdefXYZ.json"
 
 
 def test_bad_format_rejected_before_reading():
@@ -44,7 +44,7 @@ def test_partitioning_off_gives_no_keys():
 def test_small_parsers():
     assert parse_bool("tRuE") and not parse_bool("1") and not parse_bool(None)
     assert parse_partition_list("a, ,B") == ("a", "b")
-    assert run_suffix("jr_0123456789abcdefXYZ") == "0123456789abcdef"
+    assert run_suffix("jr_0123456789abcdefXYZ") == "0123456789abcdefXYZ"
     assert run_suffix("plainid") == "plainid"
     assert table_name_for("Store Visits") == "raw_store_visits"
     assert table_name_for("Sales-Data") == "raw_sales_data"

@@ -2,79 +2,95 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from lakeq.config import EtlConfig
+from lakeq.plans import etl
+from lakeq.session import fresh_database
+from lakeq.sources import catalog
 from lakeq.streaming.incremental import IncrementalEtl, IncrementalSource
 
 AT = dt.datetime(2024, 1, 25, 23, 0, tzinfo=dt.timezone.utc)
 SCHEMA = "a bigint"
 
 
-def _job(spark, workdir, at=AT, hook=None):
-    schema = spark.createDataFrame([], SCHEMA).schema
-    source = IncrementalSource(f"{workdir}/landing", schema)
-    config = EtlConfig(output_root=f"{workdir}/lake", partition_columns=("year", "month", "day", "hour", "minute"))
-    return IncrementalEtl(spark, "t", source, config, f"{workdir}/state", run_instant=at, on_batch_written=hook), config
+def _job(spark, workdir, at=AT, kind=IncrementalEtl):
+    source = IncrementalSource(f"{workdir}/landing", spark.createDataFrame([], SCHEMA).schema)
+    return kind(spark, "t", source, EtlConfig(output_root=f"{workdir}/lake"), f"{workdir}/state", run_instant=at)
 
 
 def _land(spark, workdir, values):
     spark.createDataFrame([(v,) for v in values], SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
 
 
-def _output_count(spark, config):
-    try:
-        return spark.read.parquet(config.output_dir("t")).count()
-    except Exception:
-        return 0
+def _written(spark, job, quarantine=False):
+    """Value, day of the run and count of what stands in the output."""
+    config = job.config
+    rows = spark.read.parquet(config.quarantine_dir("t") if quarantine else config.output_dir("t"))
+    return sorted((r.a, r.day) for r in rows.collect())
 
 
-def test_enable_reads_each_file_once(spark, workdir):
+def test_two_runs_on_one_day_read_each_file_once(spark, workdir):
     _land(spark, workdir, [1, 2])
-    job, config = _job(spark, workdir, AT)
-    job.run("enable")
-    assert _output_count(spark, config) == 2
+    job = _job(spark, workdir)
+    assert job.run("enable").rows_out == 2
     _land(spark, workdir, [3])
-    _job(spark, workdir, AT + dt.timedelta(minutes=1))[0].run("enable")
-    assert _output_count(spark, config) == 3
-    _job(spark, workdir, AT + dt.timedelta(minutes=2))[0].run("enable")
-    assert _output_count(spark, config) == 3
-    consumed = job.consumed_files().groupBy().sum("rows_read").collect()[0][0]
-    assert consumed == 3
+    assert _job(spark, workdir, AT + dt.timedelta(minutes=5)).run("enable").rows_in == 1
+    assert _job(spark, workdir).run("enable").status == "skipped"
+    assert _written(spark, job) == [(1, 25), (2, 25), (3, 25)]
+    assert job.consumed_files().groupBy().sum("rows_read").first()[0] == 3
 
 
-def test_pause_does_not_advance(spark, workdir):
+def test_pause_stores_nothing_and_an_enabled_run_on_the_same_day_reads_again(spark, workdir):
     _land(spark, workdir, [1, 2])
-    _job(spark, workdir, AT)[0].run("enable")
+    job = _job(spark, workdir)
+    assert job.run("pause").rows_in == 2
+    job.run("enable")
     _land(spark, workdir, [3])
-    job, config = _job(spark, workdir, AT + dt.timedelta(minutes=1))
-    job.run("pause")
-    assert _output_count(spark, config) == 3
-    again, _ = _job(spark, workdir, AT + dt.timedelta(minutes=2))
-    again.run("enable")
-    assert _output_count(spark, config) == 4
+    assert job.run("pause").rows_in == 1
+    assert job.run("enable").rows_in == 1
+    assert job.run("pause").status == "skipped"
+    assert _written(spark, job) == [(1, 25), (1, 25), (2, 25), (2, 25), (3, 25), (3, 25)]
 
 
 def test_disable_reads_everything(spark, workdir):
     _land(spark, workdir, [1, 2])
-    job, config = _job(spark, workdir, AT)
+    job = _job(spark, workdir)
     job.run("disable")
     job.run("disable")
-    assert _output_count(spark, config) == 4
-
-
-def test_restart_after_failed_write_replaces_partial_output(spark, workdir):
-    _land(spark, workdir, [1, 2, 2])
-    calls = []
-
-    def stop_once(batch_id):
-        calls.append(batch_id)
-        if len(calls) == 1:
-            raise RuntimeError("stopped while writing")
-
-    job, config = _job(spark, workdir, AT, hook=stop_once)
-    try:
-        job.run("enable")
-    except Exception:
-        pass
+    assert len(_written(spark, job)) == 4
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_run_stopped_while_writing_and_restarted_on_the_next_day_writes_each_row_once(spark, workdir, stop_at):
+    class Stopped(IncrementalEtl):
+        writes = 0
+
+        def write(self, rows, target):
+            self.writes += 1
+            if self.writes == stop_at:
+                super().write(rows.where("a < 3"), target)
+                raise InterruptedError("stopped while writing")
+            super().write(rows, target)
+
+    _land(spark, workdir, [9])
+    _job(spark, workdir).run("enable")
+    _land(spark, workdir, [1, 2, 2, 3, 4, 4])
+    with pytest.raises(StreamingQueryException):
+        _job(spark, workdir, kind=Stopped).run("enable")
+    job = _job(spark, workdir, AT + dt.timedelta(days=1))
     job.run("enable")
-    assert _output_count(spark, config) == 2
-    assert spark.read.parquet(config.quarantine_dir("t")).count() == 1
+    assert _written(spark, job) == [(1, 25), (2, 25), (3, 25), (4, 25), (9, 25)]
+    assert _written(spark, job, quarantine=True) == [(2, 25), (4, 25)]
+
+
+def test_bookmarks_of_all_tables_of_a_job(spark, workdir):
+    db = fresh_database(spark, "bookmarks")
+    for table, values in (("raw_a", [1, 1, None]), ("raw_b", [5])):
+        spark.createDataFrame([(v,) for v in values], SCHEMA).write.parquet(f"{workdir}/{table}")
+        catalog.register_table(spark, db, table, f"{workdir}/{table}", "parquet")
+    config = EtlConfig(input_database=db, output_root=f"{workdir}/lake", bookmark="enable")
+    runs = [[tuple(r) for r in etl.run_tables(spark, config, AT).select("status", "rows_in", "quarantined", "dropped", "rows_out").collect()]
+            for _ in range(2)]
+    assert runs == [[("processed", 3, 1, 1, 1), ("processed", 1, 0, 0, 1)], [("skipped", 0, 0, 0, 0)] * 2]
