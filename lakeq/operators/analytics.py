@@ -8,8 +8,12 @@ one overloaded join task.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeq.functions.columns import col_of
 from lakeq.functions.timeparts import utc_date
@@ -73,6 +77,27 @@ def product_sales_totals(clean_extract: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("sales").cast("long").alias("total_sales")))
 
 
+@F.pandas_udf(T.StringType())
+def united_name(names: pd.Series) -> pd.Series:
+    """A name without outer spaces, in lower case, with accents in composed form."""
+    return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", n.strip(" ").lower()))
+
+
+def product_sales_by_channel(clean_extract: DataFrame, clean_point_of_sale: DataFrame) -> DataFrame:
+    """What each product sold in the extract and at the point of sale, all spellings of its name together.
+
+    Both channels are summed up per spelling first, so only distinct spellings are normalised.
+    """
+    extract = clean_extract.groupBy(F.col("product_name").alias("name")).agg(
+        F.count("*").alias("extract_rows"), F.sum("sales").cast("long").alias("extract_sales"))
+    sold = clean_point_of_sale.groupBy(F.col("product").alias("name")).agg(
+        F.count("*").alias("pos_rows"), F.sum("amount").alias("pos_amount"))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (
+        ("extract_rows", "long"), ("extract_sales", "long"), ("pos_rows", "long"), ("pos_amount", "double"))]
+    return (extract.unionByName(sold, allowMissingColumns=True)
+            .groupBy(united_name("name").alias("product")).agg(*totals))
+
+
 def customer_monthly_spend(clean_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Spend per known customer and sale month.
 

@@ -13,7 +13,9 @@ the lower-cased source name with characters outside ``a-z0-9_`` turned into
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Extensions the crawler reads, and the format each one means.
@@ -88,3 +90,25 @@ def objects_under(objects: DataFrame, root_segment: str, path: str = "file_path"
     head = root_segment.rstrip("/") + "/"
     return (objects.where(F.col(path).startswith(head))
             .withColumn(path, F.expr(f"substring({path}, {len(head) + 1})")))
+
+
+def reconcile(log: DataFrame, ingested: list[DataFrame], folders: list[str]) -> DataFrame:
+    """Compare the landing log with the rows that were ingested from each file.
+
+    ``ingested`` are tables with a ``source_file``; ``folders`` are the parts of
+    the log that should have been ingested.  One row per file: file_path,
+    state (``present``, ``deleted`` or ``not_logged``), rows_ingested, and
+    consistent: a present file has rows, a deleted one has none.
+    """
+    rows = reduce(DataFrame.unionByName, [df.select(F.col("source_file").alias("file_path")) for df in ingested])
+    counts = rows.groupBy("file_path").agg(F.count("*").alias("rows_ingested"))
+    latest = log.groupBy("file_path").agg(F.max(F.struct("landed_at", "event_id", "event_type")).alias("event")).select(
+        "file_path", F.when(F.col("event.event_type") == "put", "present").otherwise("deleted").alias("state"))
+    files = counts.unionByName(latest, allowMissingColumns=True).groupBy("file_path").agg(
+        F.coalesce(F.max("state"), F.lit("not_logged")).alias("state"),
+        F.coalesce(F.sum("rows_ingested"), F.lit(0)).alias("rows_ingested"))
+    name = F.substring_index("file_path", "/", -1)
+    expected = reduce(Column.__or__, [F.col("file_path").startswith(f.rstrip("/") + "/") for f in folders])
+    return (files.where((F.col("rows_ingested") > 0) | (expected & ~name.startswith("_") & ~name.startswith(".")))
+            .withColumn("consistent", ((F.col("state") == "present") & (F.col("rows_ingested") > 0))
+                        | ((F.col("state") == "deleted") & (F.col("rows_ingested") == 0))))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeq.functions.timeparts import check_partition_columns, processing_time, time_part, with_time_partitions
+from lakeq.sources.files import write_table
 
 __all__ = ["check_partition_columns", "processing_time", "read_partition", "time_part", "with_time_partitions"]
 
@@ -24,3 +25,12 @@ def read_partition(table: DataFrame, year: int, month: int, day: int | None = No
         cond = cond & (F.col("day") == day)
     rows = table.where(cond)
     return rows.limit(limit) if limit is not None else rows
+
+
+def backfill_month(rows: DataFrame, target: str, fmt: str, keys: list[str], year: int, month: int) -> None:
+    """Rebuild one month of a table partitioned by ``keys`` (year and month among them) from ``rows``.
+
+    Only the month's partitions are replaced, and only once the new files are complete.
+    """
+    of_month = rows.where((F.col("year") == year) & (F.col("month") == month))
+    write_table(of_month, target, fmt, "overwrite", keys, dynamic_overwrite=True, rebalance=True)

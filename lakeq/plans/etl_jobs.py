@@ -7,22 +7,23 @@ pinned run instant and returns its output read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeq.config import EtlConfig, parse_partition_list
+from lakeq.config import OUTPUT_FORMATS, EtlConfig, parse_partition_list
 from lakeq.functions.columns import col_of
 from lakeq.functions.timeparts import with_time_partitions
-from lakeq.operators.quality import weighted_rows
 from lakeq.plans import etl
 from lakeq.plans.lake import (CUSTOMERS, LANDING_LOG, NEXT_RUN_AT, POINT_OF_SALE, RAW_TABLES, RUN_AT,
                               RUN_ID, SALES_EXTRACT, TRANSACTIONS, dataset, register_datasets)
 from lakeq.session import run_folder
 from lakeq.sources import crawler
 from lakeq.sources.files import read_back, write_table
-from lakeq.config import OUTPUT_FORMATS
+
+COPY = "_lakeq_copy"
 
 
 def written_schema(df: DataFrame, parts: list[str] | tuple[str, ...], at: dt.datetime) -> T.StructType:
@@ -164,29 +165,23 @@ def format_round_trips(spark: SparkSession, data_dir: str, parallelism: int = 4)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(first, firsts))
         list(pool.map(second, seconds))
-    rows = []
-    for table, source in sources.items():
-        original = weighted_rows(source)
-        for _, fmt1, fmt2 in [j for j in seconds if j[0] == table]:
-            twice = read_back(spark, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, schema=source.schema)
-            rows.append(_compare(spark, table, fmt1, fmt2, original, twice))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _compare(spark: SparkSession, table: str, first: str, second: str, original: DataFrame,
-             candidate: DataFrame) -> DataFrame:
-    """rows_read and whether ``candidate`` equals the original as a multiset (NULL-safe, NaN equal)."""
-    got = weighted_rows(candidate).withColumnRenamed("_lakeq_copies", "_got")
-    want = original.withColumnRenamed("_lakeq_copies", "_want")
-    keys = [c for c in candidate.columns]
-    joined = want.alias("w").join(got.alias("g"), on=[F.col(f"w.`{c}`").eqNullSafe(F.col(f"g.`{c}`")) for c in keys],
-                                  how="full_outer")
-    mismatch = F.coalesce(F.col("w._want"), F.lit(0)) != F.coalesce(F.col("g._got"), F.lit(0))
-    return joined.agg(
-        F.coalesce(F.sum("g._got"), F.lit(0)).cast("long").alias("rows_read"),
-        (F.count_if(mismatch) == 0).alias("matches"),
-    ).select(F.lit(table).alias("table_name"), F.lit(first).alias("first_format"),
-             F.lit(second).alias("second_format"), "rows_read", "matches")
+    frames = [_compare(table, source, [
+        (fmt1, fmt2, read_back(spark, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, schema=source.schema))
+        for name, fmt1, fmt2 in seconds if name == table]) for table, source in sources.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _compare(table: str, original: DataFrame, copies: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Rows of each copy, and whether it holds every row as often as the original (NULL-safe, NaN equal).
+
+    All copies are grouped together, so the table is shuffled once for all of them.
+    """
+    tagged = [df.withColumn(COPY, F.lit(i)) for i, df in enumerate([original, *(c for _, _, c in copies)])]
+    every = reduce(DataFrame.unionByName, tagged)
+    held = [F.count_if(F.col(COPY) == i).alias(f"held_{i}") for i in range(len(tagged))]
+    counts = every.groupBy(*[col_of(c) for c in original.columns]).agg(*held).select(*[f"held_{i}" for i in range(len(tagged))])
+    results = [F.struct(F.lit(table).alias("table_name"), F.lit(fmt1).alias("first_format"), F.lit(fmt2).alias("second_format"),
+                        F.coalesce(F.sum(f"held_{i}"), F.lit(0)).alias("rows_read"),
+                        (F.count_if(F.col(f"held_{i}") != F.col("held_0")) == 0).alias("matches"))
+               for i, (fmt1, fmt2, _) in enumerate(copies, 1)]
+    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))

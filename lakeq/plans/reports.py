@@ -7,12 +7,17 @@ checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeq.config import EtlConfig
 from lakeq.functions.columns import any_null_or_nan
+from lakeq.functions.timeparts import utc_date
 from lakeq.operators import analytics, clean, landing, quality, versions
+from lakeq.operators.partitioning import backfill_month
 from lakeq.plans import etl
 from lakeq.plans.lake import (CUSTOMERS, LANDING_LOG, POINT_OF_SALE, RAW_TABLES, RUN_AT, RUN_ID,
                               SALES_EXTRACT, TRANSACTIONS, dataset, register_datasets)
@@ -258,6 +263,67 @@ def saved_monthly_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.query_result(spark, root, query_id)
 
 
+UTC_MONTHS_SQL = """
+SELECT trunc(CAST(timestampadd(MICROSECOND, unix_micros(created_at), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS DATE), 'month') AS month,
+       count(*) AS customer_count
+FROM raw_customers GROUP BY 1
+"""
+
+
+def results_by_workgroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One query in two workgroups, with and without a location of the client's choice, fetched back by id."""
+    db = register_datasets(spark, data_dir, [CUSTOMERS])
+    root = run_folder(spark, "workgroup_results")
+    frames = []
+    for workgroup, enforced in (("primary", False), ("governed", True)):
+        for location in (None, f"{root}/client"):
+            query_id = results.run_query(spark, UTC_MONTHS_SQL, f"{root}/results", workgroup, db, location, enforced)
+            frames.append(results.query_result(spark, f"{root}/results", query_id).select(
+                F.lit(workgroup).alias("workgroup"), F.lit(location is not None).alias("client_location"),
+                F.lit(results.saved_at(spark, f"{root}/results", query_id)[1]).alias("saved_at"), "month", "customer_count"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------- over time and across sources
+
+def column_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and empty shares of each column day by day, from one saved quality report per table and landing day."""
+    config = EtlConfig(output_root=run_folder(spark, "column_history"), run_id=RUN_ID)
+    landed = {TRANSACTIONS: utc_date("ingested_at"), CUSTOMERS: utc_date("ingested_at"),
+              POINT_OF_SALE: F.make_date("year", "month", "day")}
+    for table, day in landed.items():
+        rows = dataset(spark, data_dir, table).withColumn("run_day", day)
+        report = quality.quality_report(rows, table, F.timestamp_seconds(F.unix_date("run_day") * 86_400), by=["run_day"])
+        etl.write_report(report, config.report_dir(table), ["run_day"])
+    saved = [spark.read.schema(T.StructType([*quality.REPORT_SCHEMA.fields, T.StructField("run_day", T.DateType())]))
+             .json(config.report_dir(table)) for table in landed]
+    return (reduce(DataFrame.unionByName, saved)
+            .select("table_name", "run_day", "total_records", F.explode("columns").alias("c"))
+            .select("table_name", "run_day", "c.column_name", "total_records", "c.null_count", "c.null_percentage",
+                    "c.empty_string_count", (F.col("c.empty_string_count") / F.col("total_records") * 100).alias("empty_percentage")))
+
+
+def products_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each product in the extract and at the point of sale."""
+    return analytics.product_sales_by_channel(clean.clean_rows(dataset(spark, data_dir, SALES_EXTRACT)),
+                                              clean.clean_rows(dataset(spark, data_dir, POINT_OF_SALE)))
+
+
+def landing_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were never ingested, and rows from files that are deleted or unknown to the landing log."""
+    tables = [dataset(spark, data_dir, t) for t in (TRANSACTIONS, CUSTOMERS)]
+    return landing.reconcile(dataset(spark, data_dir, LANDING_LOG), tables, ["raw/transactions", "raw/customers"])
+
+
+def january_backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-of-sale records processed on time, with January 2024 rebuilt to include its late ones."""
+    rows = clean.clean_rows(dataset(spark, data_dir, POINT_OF_SALE))
+    target, keys = f"{run_folder(spark, 'backfill')}/{POINT_OF_SALE}", ["year", "month", "day"]
+    write_table(rows.where(F.col("date") == F.make_date(*keys)), target, "parquet", "append", keys, rebalance=True)
+    backfill_month(rows, target, "parquet", keys, 2024, 1)
+    return read_back(spark, target, "parquet", rows.schema, rows.columns)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent statements of what the reports above return, in plain SQL over
 # the raw tables registered as views under their own names (DuckDB dialect).
@@ -402,3 +468,45 @@ SELECT source_file, n AS total_records, duplicates, null_records, empty_strings,
        GREATEST(0.0, 100 - null_records / n * 50 - duplicates / n * 30 - empty_strings / n * 20) AS quality_score
 FROM g
 """
+
+CLEAN_POINT_OF_SALE = """SELECT DISTINCT * FROM raw_sales_data WHERE transaction_id IS NOT NULL AND date IS NOT NULL
+  AND amount IS NOT NULL AND NOT isnan(amount) AND product IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"""
+
+PRODUCTS_BY_CHANNEL_SQL = f"""
+WITH extract AS (SELECT DISTINCT * FROM raw_sales WHERE customer_id IS NOT NULL AND product_name IS NOT NULL AND sales IS NOT NULL),
+     named AS (SELECT nfc_normalize(lower(trim(product_name, ' '))) AS product, 1 AS e, sales AS s, 0 AS p, 0.0::DOUBLE AS a FROM extract
+               UNION ALL
+               SELECT nfc_normalize(lower(trim(product, ' '))), 0, 0, 1, amount FROM ({CLEAN_POINT_OF_SALE}))
+SELECT product, sum(e)::BIGINT, sum(s)::BIGINT, sum(p)::BIGINT, sum(a) FROM named GROUP BY product
+"""
+
+LANDING_RECONCILED_SQL = """
+WITH rows AS (SELECT source_file AS f FROM raw_transactions UNION ALL SELECT source_file FROM raw_customers),
+     counted AS (SELECT f, count(*) AS n FROM rows GROUP BY f),
+     latest AS (SELECT file_path, event_type FROM landed_files
+                QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, event_id DESC) = 1),
+     files AS (SELECT f FROM counted UNION
+               SELECT file_path FROM latest WHERE regexp_matches(file_path, '^raw/(transactions|customers)/(.*/)?[^_./][^/]*$')),
+     joined AS (SELECT files.f AS file_path, CASE event_type WHEN 'put' THEN 'present' WHEN 'delete' THEN 'deleted' ELSE 'not_logged' END AS state,
+                       coalesce(n, 0) AS n
+                FROM files LEFT JOIN counted ON files.f = counted.f LEFT JOIN latest ON files.f = latest.file_path)
+SELECT file_path, state, n::BIGINT, (state = 'present' AND n > 0) OR (state = 'deleted' AND n = 0) FROM joined
+"""
+
+JANUARY_BACKFILLED_SQL = f"""
+SELECT * FROM ({CLEAN_POINT_OF_SALE}) WHERE (year = 2024 AND month = 1) OR date = make_date(year, month, day)
+"""
+
+COLUMN_HISTORY_AMOUNT_SQL = """
+SELECT ingested_at::DATE AS run_day, count(*) AS total_records, count(*) - count(amount) AS null_count
+FROM raw_transactions GROUP BY 1
+"""
+
+REVENUE_MART_SQL = """
+WITH complete AS (SELECT * FROM raw_transactions WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+                  AND amount IS NOT NULL AND NOT isnan(amount) AND transaction_date IS NOT NULL AND ingested_at IS NOT NULL
+                  AND source_file IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL),
+     latest AS (SELECT * FROM complete QUALIFY row_number() OVER (
+                PARTITION BY transaction_id ORDER BY ingested_at DESC, source_file DESC, amount DESC, transaction_date DESC) = 1)
+SELECT date_trunc('month', transaction_date)::DATE, count(*), sum(amount) FROM latest GROUP BY 1
+"""

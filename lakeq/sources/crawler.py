@@ -60,7 +60,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
+    """The path behind the scheme; ``file:///a`` is listed as ``file:/a``."""
+    rest = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
+    return "/" + rest.lstrip("/") if rest.startswith("///") else rest
 
 
 def _escape(text: str) -> str:

@@ -4,9 +4,10 @@ Text formats are configured so values survive a round trip unchanged:
 
 * CSV: a header row; NULL is written as an empty field and '' as a quoted
   empty field, and the reader tells them apart; leading and trailing spaces
-  are kept; embedded quotes, commas and newlines are quoted (reading uses
-  ``multiLine``, so a CSV file is read by one task); timestamps carry six
-  fractional digits and an offset.  A row whose only column is NULL is an
+  are kept; embedded quotes, commas and newlines are quoted; timestamps carry
+  six fractional digits and an offset.  Large files are read by many tasks.
+  Fields that may hold line ends need ``multiLine="true"``, with which a file
+  is read by one task; ``read_back`` sets it, as any table may hold them.  A row whose only column is NULL is an
   empty line, which CSV readers skip: single-column tables with NULLs need
   another format.
 * JSON: NULL fields are written (not omitted); timestamps carry six digits.
@@ -39,7 +40,6 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "nullValue": CSV_NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -122,7 +122,7 @@ def read_back(spark: SparkSession, target: str, fmt: str, schema: T.StructType |
     Partition folders are discovered; with a schema, partition columns are
     typed by it.
     """
-    df = reader(spark, fmt, schema).load(target)
+    df = reader(spark, fmt, schema, **({"multiLine": "true"} if fmt == "csv" else {})).load(target)
     if columns:
         df = df.select(*[col_of(c) for c in columns])
     return df

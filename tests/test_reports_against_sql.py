@@ -6,6 +6,8 @@ import duckdb
 import pytest
 
 from lakeq.plans import reports
+from lakeq.streaming.incremental import IncrementalSource
+from lakeq.streaming.mart import RevenueMart
 from tests.helpers import multiset, spark_rows
 
 TABLES = ("raw_transactions", "raw_customers", "raw_sales", "raw_sales_data", "landed_files")
@@ -31,6 +33,9 @@ CASES = [
     (reports.rejected_transaction_rows, reports.REJECTED_TRANSACTION_ROWS_SQL),
     (reports.transaction_duplicate_groups, reports.TRANSACTION_DUPLICATE_GROUPS_SQL),
     (reports.customer_file_quality, reports.CUSTOMER_FILE_QUALITY_SQL),
+    (reports.products_by_channel, reports.PRODUCTS_BY_CHANNEL_SQL),
+    (reports.landing_reconciled, reports.LANDING_RECONCILED_SQL),
+    (reports.january_backfilled, reports.JANUARY_BACKFILLED_SQL),
 ]
 
 
@@ -73,3 +78,21 @@ def test_report_matches_sql_on_odd_rows(spark, data_root, report, sql):
     got = multiset(_naive(spark_rows(report(spark, data_dir))), digits=4)
     want = multiset(duckdb_rows(data_dir, sql), digits=4)
     assert got == want
+
+
+def test_column_history_matches_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    history = reports.column_history(spark, data_dir).where("table_name = 'raw_transactions' AND column_name = 'amount'")
+    got = multiset(spark_rows(history.select("run_day", "total_records", "null_count")))
+    assert got == multiset(duckdb_rows(data_dir, reports.COLUMN_HISTORY_AMOUNT_SQL))
+
+
+def test_revenue_mart_matches_sql_in_any_order_of_landings(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = spark.read.parquet(f"{data_dir}/raw_transactions.parquet")
+    mart = RevenueMart(spark, IncrementalSource(f"{workdir}/landing", rows.schema), f"{workdir}/mart")
+    for wave in ("year = 2024 AND month > 6", "year = 2023", "year = 2024 AND month <= 6 OR year > 2024", "year = 2023"):
+        rows.where(wave).write.mode("append").parquet(f"{workdir}/landing")
+        mart.update()
+    mart.update()
+    assert multiset(spark_rows(mart.summary()), digits=4) == multiset(duckdb_rows(data_dir, reports.REVENUE_MART_SQL), digits=4)
