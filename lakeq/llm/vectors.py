@@ -9,8 +9,8 @@ fitted such that pairs right at the wanted cosine are still found.
 
 Centroids and codes are fitted on a bounded sample (``IndexRules.sample``
 distinct vectors, picked by hash); every vector is indexed and searched.
-Equal vectors are collapsed first, and large lists are split such that every
-two members meet in one task.
+Equal vectors are collapsed first, and large lists are split into blocks that
+are searched in tasks of their own.
 
 Defined results: NULL and zero vectors, and vectors with NULL or non-finite
 components, link with nothing, nor do vectors of another length than most of
@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeq.llm.common import materialise, pair_blocks
+from lakeq.llm.common import materialise
 from lakeq.llm.components import connected_components
 
 
@@ -121,24 +121,23 @@ def _unit(vectors: np.ndarray, subspaces: int) -> np.ndarray:
     return padded / np.linalg.norm(padded, axis=1, keepdims=True)
 
 
-def link_members(home: int, rows: pd.DataFrame, across: bool, index: Index, rules: IndexRules) -> pd.DataFrame:
-    """Links among the vectors that probe one list, of which at least one lives in it.
+def link_members(home: int, rows: pd.DataFrame, index: Index, rules: IndexRules) -> pd.DataFrame:
+    """Links of vectors that probe one list (``stored`` is false) with vectors that live in it (``stored`` is true).
 
-    A pair that two lists would find counts in the lower one.  With
-    ``across``, only vectors of different blocks are compared.
+    A pair that two lists would find counts in the lower one, and a pair of
+    one list where the lower number probes.
     """
     unit = np.stack(rows["unit"].tolist())
     lists = np.stack(rows["lists"].tolist())
-    node, copies, block = (rows[c].to_numpy() for c in ("node", "copies", "block"))
-    members = np.flatnonzero(lists[:, 0] == home)
+    node, copies, stored = (rows[c].to_numpy() for c in ("node", "copies", "stored"))
+    members, probing = np.flatnonzero(stored), np.flatnonzero(~stored)
     codes = np.stack(rows["codes"].tolist())[members]
     edges = [np.empty((2, 0), dtype=np.int64)]
-    for low in range(0, len(rows) if len(members) else 0, 256):
-        query, found = np.nonzero(index.estimate(unit[low:low + 256], home, codes) >= index.least_estimate)
-        query, found = query + low, members[found]
-        keep = (lists[query, 0] != home) | (query < found)
-        if across:
-            keep &= block[query] != block[found]
+    for low in range(0, len(probing) if len(members) else 0, 256):
+        some = probing[low:low + 256]
+        query, found = np.nonzero(index.estimate(unit[some], home, codes) >= index.least_estimate)
+        query, found = some[query], members[found]
+        keep = (lists[query, 0] != home) | (node[query] < node[found])
         query, found = query[keep], found[keep]
         for at in range(0, len(query), 100_000):
             a, b = query[at:at + 100_000], found[at:at + 100_000]
@@ -184,13 +183,24 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str =
 
         placed = (distinct.where(F.size("vector") == length).select("node", "copies", "vector")
                   .mapInPandas(place, "node long, copies long, unit array<double>, lists array<int>, codes array<short>"))
-        members = placed.withColumn("list", F.explode("lists"))
-        blocks = pair_blocks(members, "list", "node", rules.block)
+        probing = materialise(placed, "placed-vectors").withColumn("list", F.explode("lists"))
+        blocks = materialise(probing.groupBy(F.col("list").alias("of")).agg(
+            F.ceil(F.count_if(F.col("lists")[0] == F.col("list")) / rules.block).cast("int").alias("store_blocks"),
+            F.ceil(F.count("*") / rules.block).cast("int").alias("probe_blocks")).where("store_blocks > 0"), "list-sizes")
+        sized = probing.join(blocks, F.col("list") == F.col("of"))
+        own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        columns = ["list", "node", "copies", "unit", "lists", "codes"]
+        # Each block of stored vectors meets each block of probing ones in a task of its own.
+        met = (sized.where(F.col("lists")[0] == F.col("list"))
+               .select(*columns, F.lit(True).alias("stored"), own("store_blocks").alias("store"), every("probe_blocks").alias("probe"))
+               .unionByName(sized.select(*columns, F.lit(False).alias("stored"), own("probe_blocks").alias("probe"),
+                                         every("store_blocks").alias("store"))))
 
         def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            return link_members(key[0], rows, key[1] != key[2], shared.value, rules)
+            return link_members(key[0], rows, shared.value, rules)
 
-        links = materialise(blocks.groupBy("list", "left", "right")
+        links = materialise(met.groupBy("list", "store", "probe")
                             .applyInPandas(compare, "node long, links long, least long"), "vector-links")
         groups = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
