@@ -141,12 +141,14 @@ def _differences(rules: JoinRules):
             if not batch.num_rows:
                 continue
             other, removed, added, size = [], [], [], []
-            for own, hub in zip(sets(batch.column("own")), sets(batch.column("theirs")), strict=True):
-                less, more = np.setdiff1d(hub, own, True), np.setdiff1d(own, hub, True)
-                other.append(np.concatenate([less, more]).view(np.int64))
-                removed.append(len(less))
-                added.append(len(more))
-                size.append(len(hub))
+            for first in range(0, batch.num_rows, 64):  # shingles take several times the memory of the words
+                part = batch.slice(first, 64)
+                for own, hub in zip(sets(part.column("own")), sets(part.column("theirs")), strict=True):
+                    less, more = np.setdiff1d(hub, own, True), np.setdiff1d(own, hub, True)
+                    other.append(np.concatenate([less, more]).view(np.int64))
+                    removed.append(len(less))
+                    added.append(len(more))
+                    size.append(len(hub))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("hub"), *[pa.array(x, pa.int32()) for x in (size, removed, added)],
                  pa.array(other, pa.list_(pa.int64()))],
