@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeq.llm.common import let, materialise, text_of, with_columns, words
 
-SYMBOLS = "#*$%&|<>"
+SYMBOL = r"[#*$%&|<>]"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -80,7 +80,7 @@ def count_text(text: Column) -> dict[str, Column]:
     return {
         "n_words": let(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("r"))),
         "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     }
 
