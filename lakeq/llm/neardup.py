@@ -3,10 +3,11 @@
 Every distinct text gets a MinHash signature, cut into trees.  Texts that
 agree on a prefix of a tree's part of the signature stand below one node of
 that tree's prefix trie.  The search begins with long prefixes, which only
-very similar texts share, and shortens them until the links found so far say
-that the target recall is reached: a link of similarity ``s`` was found with
-a known probability, so each one found stands for a known number of missed
-ones.
+very similar texts share.  A link of similarity ``s`` is found with a known
+probability, so the least similar link found says how short the prefixes must
+be to reach the target recall for links like it.  They are shortened to that,
+until no link calls for more.  The recall so holds for links of every
+similarity, however many closer ones a large group of copies adds.
 
 Nothing is emitted per pair.  The texts below a trie node are compared with
 one of them, the hub, and carried on as differences from it.  From these, all
@@ -42,11 +43,18 @@ class JoinRules:
     shingle: int = 5
     trees: int = 16
     depth: int = 8
-    step: int = 2
     target_recall: float = 0.999
     block: int = 512
     seed: int = 7
 
+    def recall(self, similarity: float, depth: int) -> float:
+        """Probability that two texts of this similarity share a prefix of this length in some tree."""
+        return 1 - (1 - similarity ** depth) ** self.trees
+
+    def sufficient_depth(self, similarity: float) -> int:
+        """The longest prefix that finds links of this similarity with the target recall."""
+        return next((d for d in range(self.depth, 1, -1) if self.recall(similarity, d) >= self.target_recall), 1)
+
 
 CHUNK_WORDS = 60_000  # signatures are computed over so many words at a time, which fit the processor's cache
 
@@ -157,14 +165,14 @@ def _differences(rules: JoinRules):
     return run
 
 
-def compare_members(hub: int, rows: pd.DataFrame, across: bool, rules: JoinRules, depth: int) -> pd.DataFrame:
+def compare_members(hub: int, rows: pd.DataFrame, across: bool, rules: JoinRules) -> pd.DataFrame:
     """Links among texts that are given by their difference from one hub.
 
     Returns for each text its number of linked documents, the least text it is
-    connected with here, and the number of links that a search at this depth
-    is expected to miss for those found.  With ``across``, only texts of
-    different blocks are compared.  Two texts that share several hubs are
-    compared below the least of them only.
+    connected with here, its share of the linked pairs, and the similarity of
+    its weakest link (1 without any).  With ``across``, only texts of different
+    blocks are compared.  Two texts that share several hubs are compared below
+    the least of them only.
     """
     n = len(rows)
 
@@ -205,13 +213,11 @@ def compare_members(hub: int, rows: pd.DataFrame, across: bool, rules: JoinRules
         if (lower == least).all():
             break
         least = lower
-    found = 1 - (1 - np.where(linked, similarity, 1) ** depth) ** rules.trees
     return pd.DataFrame({"node": node, "links": linked @ rows["copies"].to_numpy(dtype=np.int64), "least": least,
-                         "pairs": linked.sum(axis=1) / 2, "missed": ((1 - found) / found * linked).sum(axis=1) / 2})
+                         "pairs": linked.sum(axis=1) / 2, "weakest": np.where(linked, similarity, 1).min(axis=1)})
 
 
-def verified_links(texts: DataFrame, hashed: DataFrame, edges: DataFrame, depth: int,
-                   rules: JoinRules = JoinRules()) -> DataFrame:
+def verified_links(texts: DataFrame, hashed: DataFrame, edges: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """For each text with candidates: its exact number of links, by group it was compared in."""
     own = edges.join(hashed.select("node", F.col("text").alias("own")), "node")
     both = own.join(hashed.select(F.col("node").alias("hub"), F.col("text").alias("theirs")), "hub")
@@ -231,12 +237,12 @@ def verified_links(texts: DataFrame, hashed: DataFrame, edges: DataFrame, depth:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            frames = [compare_members(row.hub, pd.DataFrame({c: list(getattr(row, c)) for c in fields}), row.across, rules, depth)
+            frames = [compare_members(row.hub, pd.DataFrame({c: list(getattr(row, c)) for c in fields}), row.across, rules)
                       for row in batch.itertuples(index=False)]
             if frames:
                 yield pd.concat(frames)
 
-    return groups.mapInPandas(run, "node long, links long, least long, pairs double, missed double")
+    return groups.mapInPandas(run, "node long, links long, least long, pairs double, weakest double")
 
 
 def near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
@@ -255,13 +261,14 @@ def near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFram
         hashed = materialise(docs.select(_text_key().alias("text_key"), "text", F.col("doc_id").cast("long"))
                              .join(wanted, ["text_key"]).where(F.col("doc_id").eqNullSafe(F.col("of")))
                              .select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-        links = materialise(verified_links(texts, hashed, edges, depth, rules), "links")
-        pairs, missed = links.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.sum("missed"), F.lit(0.0))).first()
-        # One more link right at the threshold is always assumed, so few links never count as proof.
-        found = 1 - (1 - rules.similarity ** depth) ** rules.trees
-        if (pairs + 1) / (pairs + missed + 1 / found) >= rules.target_recall or depth <= rules.step:
+        links = materialise(verified_links(texts, hashed, edges, rules), "links")
+        pairs, weakest = links.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)), F.coalesce(F.min("weakest"), F.lit(1.0))).first()
+        # Few links prove nothing: one unseen right at the threshold would already spoil the recall.
+        if pairs * (1 - rules.target_recall) < 1 - rules.recall(rules.similarity, depth):
+            weakest = rules.similarity
+        if depth <= rules.sufficient_depth(weakest):
             break
-        depth -= rules.step
+        depth = rules.sufficient_depth(weakest)
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classed = (texts.drop("signature").join(counts, "node", "left").join(groups, "node", "left")

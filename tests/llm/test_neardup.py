@@ -56,6 +56,18 @@ def test_groups_split_over_tasks_lose_no_link(spark):
     assert found(spark, rows, block=7) == brute_force(rows)
 
 
+def test_a_large_group_hides_no_link_near_the_threshold(spark):
+    def exchanged(seed, n_words, *places):
+        words = prose(seed, n_words).split()
+        return " ".join(f"x{i}" if i in places else w for i, w in enumerate(words))
+
+    group = [exchanged(4, 500, 4 * i) for i in range(120)]
+    pairs = [exchanged(seed, 184, *places) for seed in range(200, 240) for places in ((), (20, 60, 100, 140))]
+    classes = found(spark, list(enumerate(group + pairs)))
+    assert [classes[i][1] for i in range(120)] == [119] * 120
+    assert [classes[i] for i in range(120, 200)] == [(i - i % 2, 1) for i in range(120, 200)]  # 160 of 200 shingles shared
+
+
 def test_shingle_hashes_do_not_depend_on_neighbours():
     draw = np.random.default_rng(1)
     texts = [draw.integers(0, 1 << 60, n, dtype=np.uint64) for n in (3, 9, 5, 1, 20)]
