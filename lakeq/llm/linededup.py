@@ -22,7 +22,7 @@ import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,24 +100,26 @@ def aligned_lines(at: list[int], line: list[int], holder: list[int], holder_at:
     return aligned
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed = []
-        for row in batch.itertuples(index=False):
-            at = row.at.tolist()
-            size = dict(zip(at, row.size_.tolist(), strict=True))
-            aligned = sorted(aligned_lines(at, row.line.tolist(), row.holder.tolist(), row.holder_at.tolist()))
+        columns = [batch.column(c) for c in ("total", "at", "size", "line", "holder", "holder_at")]
+        for i in range(batch.num_rows):
+            total, at, sizes, line, holder, holder_at = (c[i].as_py() for c in columns)
+            size = dict(zip(at, sizes, strict=True))
+            aligned = sorted(aligned_lines(at, line, holder, holder_at))
             out: list[int] = []
             block: list[int] = []
             for line in [*aligned, None]:
                 if block and line != block[-1] + 1:
-                    words = sum(size[i] for i in block)
-                    if words >= MIN_BLOCK_WORDS or words == row.total:
+                    words = sum(size[k] for k in block)
+                    if words >= MIN_BLOCK_WORDS or words == total:
                         out += block
                     block = []
                 block.append(line)
             removed.append(out)
-        yield pd.DataFrame({"id": batch["id"], "hash": batch["hash"], "removed": removed})
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), pa.array(removed, pa.list_(pa.int32()))],
+                                         ["id", "hash", "removed"])
 
 
 def repeated_blocks(docs: DataFrame) -> DataFrame:
@@ -127,10 +129,10 @@ def repeated_blocks(docs: DataFrame) -> DataFrame:
     grouped = (shared_lines(docs).groupBy("doc", "total")
                .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("lines")))
     columns = grouped.select(F.col("doc.id").alias("id"), F.col("doc.hash").alias("hash"),
-                             F.col("lines.at").alias("at"), F.col("lines.size").alias("size_"),
+                             F.col("lines.at").alias("at"), F.col("lines.size").alias("size"),
                              F.col("lines.line_hash").alias("line"), F.col("lines.holder").alias("holder"),
                              F.col("lines.holder_at").alias("holder_at"), "total")
-    found = columns.mapInPandas(_blocks, "id long, hash long, removed array<int>")
+    found = columns.mapInArrow(_blocks, "id long, hash long, removed array<int>")
     return found.where(F.size("removed") > 0).select(F.struct("id", "hash").alias("doc"), "removed")
 
 

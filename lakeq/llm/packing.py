@@ -23,7 +23,7 @@ import dataclasses
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -90,28 +90,30 @@ def pack(docs: DataFrame, keep: list[str] | None = None, rules: PackRules = Pack
     space = WORD.replace("[^", "[")
     pieces_of = re.compile(f"(?:{WORD}{space[:-1]}*){{1,{longest}}}")
     word = re.compile(WORD)
-    with_text = "text" in names
+    carried = [n for n in names if n != "text"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        frames: list[pd.DataFrame] = []
+        held: list[pa.Table] = []
         chars = 0
 
-        def flush() -> Iterator[pd.DataFrame]:
+        def flush() -> Iterator[pa.RecordBatch]:
             nonlocal first
-            if frames:
-                rows = pd.concat(frames, ignore_index=True)
-                placed = best_fit(rows["n_words"].tolist(), rules)
-                rows["sequence_id"] = [first + p[0] for p in placed]
-                rows["sequence_length"] = [p[1] for p in placed]
-                rows["position"] = [p[2] for p in placed]
+            if held:
+                rows = pa.concat_tables(held)
+                placed = best_fit(rows["n_words"].to_pylist(), rules)
+                rows = (rows.append_column("sequence_id", pa.array([first + p[0] for p in placed], pa.int64()))
+                        .append_column("sequence_length", pa.array([p[1] for p in placed], pa.int32()))
+                        .append_column("position", pa.array([p[2] for p in placed], pa.int32())))
                 first += 1 + max(p[0] for p in placed)
-                frames.clear()
-                yield rows[schema.names]
+                held.clear()
+                yield from rows.select(schema.names).to_batches()
 
         for batch in batches:
             source, piece, counts, texts = [], [], [], []
-            for at, text in enumerate(batch["text"]):
+            column = batch.column("text")
+            for at in range(batch.num_rows):
+                text = column[at].as_py()
                 if not text:
                     continue
                 n = len(word.findall(text))
@@ -123,17 +125,18 @@ def pack(docs: DataFrame, keep: list[str] | None = None, rules: PackRules = Pack
                     texts.append(part)
                 chars += len(text)
             if source:
-                rows = batch[names].iloc[source].reset_index(drop=True)
-                if with_text:
-                    rows["text"] = texts
-                frames.append(rows.assign(piece=piece, n_words=counts))
+                # Other columns are copied for each piece as they are; of the text, a piece has its own part.
+                rows = batch.select(carried).take(pa.array(source))
+                made = {"text": pa.array(texts, column.type), "piece": pa.array(piece, pa.int32()),
+                        "n_words": pa.array(counts, pa.int32())}
+                held.append(pa.table(dict(zip(carried, rows.columns, strict=True)) | made))
             if chars >= rules.batch_chars:
                 yield from flush()
                 chars = 0
         yield from flush()
 
     needed = list(dict.fromkeys([*names, "text"]))
-    return docs.select(*[f"`{c}`" for c in needed]).mapInPandas(run, schema)
+    return docs.select(*[f"`{c}`" for c in needed]).mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,14 +132,16 @@ def token_trees(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_tokens`` and the tree (``chars``, ``tokens``) of each document."""
     path = vocabulary or default_vocabulary()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [TokenTree.of_text(text, path) for text in batch["text"]]
-            yield batch[["doc_id", "text_hash"]].assign(
-                n_tokens=[t.tokens[1] for t in trees], chars=[t.chars for t in trees], tokens=[t.tokens for t in trees])
+            trees = [TokenTree.of_text(text.as_py(), path) for text in batch.column("text")]
+            sums = [pa.array([getattr(t, c) for t in trees], pa.list_(pa.int32())) for c in ("chars", "tokens")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array([t.tokens[1] for t in trees], pa.int64()), *sums],
+                ["doc_id", "text_hash", "n_tokens", "chars", "tokens"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"))
-            .mapInPandas(run, "doc_id long, text_hash long, n_tokens long, chars array<int>, tokens array<int>"))
+            .mapInArrow(run, "doc_id long, text_hash long, n_tokens long, chars array<int>, tokens array<int>"))
 
 
 def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, vocabulary: str | None = None) -> DataFrame:

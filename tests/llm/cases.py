@@ -26,6 +26,10 @@ def odd_documents():
             (6, prose(4, 30_000)), (7, "one two"), (8, prose(1, 80), None, None)]
 
 
+# Floating-point numbers cannot tell this id from the one before it.
+LARGE_ID = (1 << 60) + 1
+
+
 def clashing(df, *names):
     """The table with extra text columns of these names."""
     for name in names:

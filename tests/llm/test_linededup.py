@@ -1,5 +1,5 @@
 from lakeq.llm.linededup import aligned_lines, delete_repeated_lines
-from tests.llm.cases import clashing, documents, odd_documents, prose
+from tests.llm.cases import LARGE_ID, clashing, documents, odd_documents, prose
 
 
 def texts(spark, rows):
@@ -31,6 +31,12 @@ def test_blank_lines_do_not_end_a_passage(spark):
     assert out[2].split() == ["start", "of", "mine"]
 
 
+def test_large_ids_beside_a_missing_one(spark):
+    passage = prose(50, 60)
+    out = texts(spark, [(None, f"{passage}\nfirst"), (LARGE_ID, f"{passage}\nsecond"), (LARGE_ID + 1, f"{passage}\nthird")])
+    assert out == {None: f"{passage}\nfirst", LARGE_ID: "second", LARGE_ID + 1: "third"}
+
+
 def test_alignment_keeps_moved_lines():
     # Lines 10, 11 and 12 stand in order in the earlier document; 13 stands before them there.
     assert aligned_lines([0, 1, 2, 3], [10, 11, 12, 13], [1] * 4, [5, 6, 7, 2]) == {0, 1, 2}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeq.llm import mixing, packing, sharding
-from tests.llm.cases import clashing, documents, odd_documents, prose
+from tests.llm.cases import LARGE_ID, clashing, documents, odd_documents, prose
 
 
 def filled(sizes, rules=mixing.MixRules()):
@@ -76,6 +76,13 @@ def test_pieces_give_back_the_texts(spark):
     assert packing.pack(documents(spark, [])).collect() == []
 
 
+def test_packing_carries_other_columns_unchanged(spark):
+    df = documents(spark, [(None, "a b"), (LARGE_ID, "c d"), (LARGE_ID + 1, "e")]).coalesce(1).select(
+        "*", F.lit("2024-05-06 07:08:09.123456").cast("timestamp").alias("seen"), F.create_map(F.lit("k"), "doc_id").alias("tags"),
+        F.lit("12.30").cast("decimal(9,2)").alias("price"))
+    assert {str(r) for r in packing.pack(df).select(df.columns).collect()} == {str(r) for r in df.collect()}
+
+
 def test_slots_have_no_gaps_and_growth_moves_rows_to_the_new_shard_only(spark):
     rows = [(i, "x") for i in range(2000)] + [(7, "x")] * 300 + [(None, None)] * 3
     df = clashing(documents(spark, rows), "row", "run", "slot")

@@ -2,7 +2,7 @@ import random
 
 from lakeq.llm import quotes, tokens
 from lakeq.llm.components import connected_components
-from tests.llm.cases import clashing, documents, odd_documents, prose
+from tests.llm.cases import LARGE_ID, clashing, documents, odd_documents, prose
 
 
 def test_edited_trees_count_like_a_full_encoding():
@@ -34,6 +34,11 @@ def test_recount_of_tables(spark):
     assert tokens.recount(documents(spark, []), tokens.token_trees(documents(spark, [])), edits).collect() == []
 
 
+def test_large_ids_beside_a_missing_one(spark):
+    df = documents(spark, [(None, "a"), (LARGE_ID, "b"), (LARGE_ID + 1, "c d")]).coalesce(1)
+    assert {r.doc_id for r in tokens.token_trees(df).collect()} == {None, LARGE_ID, LARGE_ID + 1}
+
+
 # Made-up mails.
 MAILS = [
     (1, 10, 1, "Shall we meet on Friday?\nThe room is free."),
