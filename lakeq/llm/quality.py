@@ -14,6 +14,7 @@ that bear the name of an added column are replaced.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,10 @@ class QualityRules:
 
     A measure is far out when it exceeds the upper quartile by ``reach`` times
     the distance between the quartiles (or falls as far below the lower one,
-    for the word length), but never before ``slack`` of the measure allows it.
+    for the word length), plus the small slack of the measure.  Most documents
+    of a group may have no symbols or repetitions at all, which leaves the
+    quartiles no distance; there the documents beyond them widen the range, as
+    long as they follow without a gap.
     """
 
     min_words: int = 50
@@ -40,15 +44,20 @@ class QualityRules:
     sketch_k: int = 400
 
 
-# Per measure: its value from the counts, and the least upper fence.  Groups
-# without any spread would else reject a document for a single symbol.
+def _share(count: str, allowed: int, weight: int = 1) -> Column:
+    """Share of the words beyond a few occurrences, which say nothing about a short text."""
+    return F.greatest(F.col(count) - allowed, F.lit(0)) * weight / F.col("n_words")
+
+
+# Per measure: its value from the counts, and the slack, without which a group of equal documents would accept no other.
 MEASURES = {
-    "word_length": (lambda: F.col("word_chars") / F.col("n_words"), 10.0),
-    "symbol_share": (lambda: F.col("n_symbols") / F.col("n_words"), 0.10),
-    "dup_line_share": (lambda: F.col("n_dup_lines") * 10 / F.col("n_words"), 0.30),
-    "repeat_share": (lambda: F.col("n_repeat_words") / F.col("n_words"), 0.30),
+    "word_length": (lambda: F.col("word_chars") / F.col("n_words"), 0.25),
+    "symbol_share": (lambda: _share("n_symbols", 2), 0.02),
+    "dup_line_share": (lambda: _share("n_dup_lines", 2, 10), 0.05),
+    "repeat_share": (lambda: _share("n_repeat_words", 30), 0.05),
 }
-LEAST_WORD_LENGTH = 3.0
+# Ranks beyond the upper quartile that may widen the range of a share.
+TAILS = (0.9, 0.95)
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -107,6 +116,16 @@ def sketches(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataF
         *[F.kll_sketch_agg_double(value(), F.lit(rules.sketch_k)).alias(name) for name, (value, _) in MEASURES.items()])
 
 
+def _with_reach(middle: Column, reach: float, slack: float) -> Callable[[Column], Column]:
+    """A value of the tail, and the bound it leads to if it belongs to the group."""
+    return lambda tail: F.struct(tail.alias("tail"), (tail + (tail - middle) * reach + slack).alias("bound"))
+
+
+def _widen(bound: Column, next_: Column) -> Column:
+    """Move a bound outwards if the next part of the tail lies within it; junk lies beyond a gap."""
+    return F.when(next_["tail"] <= bound, F.greatest(bound, next_["bound"])).otherwise(bound)
+
+
 def fences(groups: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The accepted range of each measure per language and source."""
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
@@ -116,13 +135,16 @@ def fences(groups: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame
     joined = (groups.join(by_lang.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
               .join(F.broadcast(overall)))  # one row
     bounds = []
-    for name, (_, least) in MEASURES.items():
+    for name, (_, slack) in MEASURES.items():
         sketch = (F.when(F.col("n") >= rules.min_group, F.col(name))
                   .when(F.col("lang_n") >= rules.min_group, F.col(f"lang_{name}")).otherwise(F.col(f"all_{name}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        bounds.append(F.greatest(high + (high - low) * rules.reach, F.lit(least)).alias(f"max_{name}"))
+        low, middle, high, *tails = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75, *TAILS))
+        margin = (high - low) * rules.reach + slack
         if name == "word_length":
-            bounds.append(F.least(low - (high - low) * rules.reach, F.lit(LEAST_WORD_LENGTH)).alias(f"min_{name}"))
+            bounds += [(high + margin).alias(f"max_{name}"), (low - margin).alias(f"min_{name}")]
+        else:
+            widest = F.transform(F.array(*tails), _with_reach(middle, rules.reach, slack))
+            bounds.append(F.aggregate(widest, high + margin, _widen).alias(f"max_{name}"))
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds)
 
 

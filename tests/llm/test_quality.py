@@ -41,6 +41,19 @@ def test_clean_documents_stay_and_outliers_go(judged):
     assert all(judged[i].base_failed and not judged[i].kept for i in (2000, 2001, 2002))
 
 
+def test_each_source_is_judged_by_its_own_habits(spark):
+    # Made-up sources: one of plain prose, one of long words, one that marks every fifth word.
+    long = lambda seed: " ".join(w + "heit" for w in prose(seed, 120).split())
+    marked = lambda seed: " ".join(w if i % 5 else f"#{w}" for i, w in enumerate(prose(seed, 90 + seed % 60).split()))
+    habits = {"plain": lambda seed: prose(seed, 120), "long": long, "marked": marked}
+    rows = [(i, write(i), "en", source) for source, write in habits.items() for i in range(210)]
+    rows += [(1000 + k, text, "en", source) for source in habits for k, text in enumerate((long(5000), marked(5001)))]
+    kept = {(r.source, r.doc_id): r.kept for r in quality.apply_rules(documents(spark, rows)).collect()}
+    assert all(kept[source, i] for source in habits for i in range(210))
+    assert [kept[source, 1000] for source in habits] == [False, True, False]
+    assert [kept[source, 1001] for source in habits] == [False, False, True]
+
+
 def test_odd_rows_empty_table_and_clashing_columns(spark):
     rows = odd_documents()
     df = clashing(documents(spark, rows), "kept", "n_words", "row", "word_length_now", "of_lang")
