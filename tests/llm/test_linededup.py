@@ -19,6 +19,20 @@ def test_short_notices_and_clean_documents_stay(spark):
     assert texts(spark, rows) == dict(rows)
 
 
+def test_notices_of_different_documents_are_no_passage(spark):
+    a, b = prose(1, 12), prose(2, 12)
+    rows = [(1, f"{prose(3, 40)}\n{a}"), (2, f"{b}\n{prose(4, 40)}"), (3, f"{prose(5, 40)}\n{a}\n{b}\n{prose(6, 40)}")]
+    assert texts(spark, rows) == dict(rows)
+
+
+def test_a_passage_goes_whole_though_its_lines_were_first_held_apart(spark):
+    a, b, c, d = (prose(i, 11) for i in range(1, 5))
+    apart = [(i, f"{prose(10 + i, 40)}\n{line}") for i, line in enumerate((a, b, c, d))]
+    passage = "\n".join((a, b, c, d))
+    out = texts(spark, [*apart, (8, passage), (9, f"{prose(20, 40)}\n{passage}\n{prose(21, 40)}")])
+    assert out == {**dict(apart), 8: passage, 9: f"{prose(20, 40)}\n{prose(21, 40)}"}
+
+
 def test_full_copies_end_empty_even_if_short_or_with_repeated_lines(spark):
     song = f"{prose(1, 24)}\nla la la\n{prose(2, 24)}\nla la la"
     out = texts(spark, [(1, song), (2, song), (3, "two words"), (4, "two words")])
