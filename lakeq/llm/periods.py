@@ -147,8 +147,9 @@ def collapse_runs(docs: DataFrame, column: str = "text", rules: RunRules = RunRu
                 .agg(F.sort_array(F.collect_list(F.struct("start", "period", (F.col("end") - F.col("start")).alias("length")))).alias("runs"),
                      F.sort_array(F.collect_list(F.when(F.col("from") > F.col("kept"), F.struct("kept", "from")))).alias("between"),
                      F.max("end").alias("last")))
-    joined = (docs.select(F.struct("*").alias("row"), text_of(column).alias("text"))
-              .join(per_text, F.md5("text") == F.col("of"), "left").withColumn("words", words(F.col("text"))))
+    joined = (docs.select(F.struct("*").alias("row"), F.md5(text_of(column)).alias("text_key"))
+              .join(per_text, F.col("text_key") == F.col("of"), "left")
+              .withColumn("words", words(text_of(F.col("row")[column]))))
     piece = lambda first, end: F.slice("words", (first + 1).cast("int"), F.greatest(end - first, F.lit(0)).cast("int"))
     kept = F.concat(F.flatten(F.transform("between", lambda b: piece(b["kept"], b["from"]))), piece(F.col("last"), F.size("words")))
     added = joined.select("row", F.coalesce("runs", F.array().cast(per_text.schema["runs"].dataType)).alias("runs"),
