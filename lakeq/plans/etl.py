@@ -82,10 +82,12 @@ class EtlFailure(RuntimeError):
 def write_report(report: DataFrame, target: str, folders: list[str] | tuple[str, ...] = ()) -> str | None:
     """Save a report as JSON at ``target``; a rerun replaces it; a failure only warns.
 
-    ``folders`` names columns that get a folder, and so a file, for each value.
+    ``folders`` names columns that get a folder, and so a file, for each value; several tasks share these.
     """
     try:
-        report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*folders).json(target)
+        cores = report.sparkSession.sparkContext.defaultParallelism
+        files = report.repartition(cores, *folders) if folders else report.coalesce(1)
+        files.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*folders).json(target)
         return target
     except Exception as exc:
         log.warning("could not write quality report to %s: %s", target, exc)
@@ -154,12 +156,13 @@ def summary_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
 
 
 def run_bookmarked(spark: SparkSession, table: str, config: EtlConfig, at: dt.datetime) -> TableResult:
-    """Run the ETL on what landed in a registered table since its bookmark."""
+    """Run the ETL on what landed in a registered table since its bookmark, read as the table is declared."""
     from lakeq.streaming.incremental import IncrementalEtl, IncrementalSource  # it builds on this module
 
     rows = catalog.read_table(spark, config.input_database, table)
     place = catalog.table_storage(spark, config.input_database, table)
-    source = IncrementalSource(place["Location"], rows.schema, place["Provider"].lower(), recursive=False)
+    source = IncrementalSource(place["location"], rows.schema, place["provider"].lower(), recursive=False,
+                               options=place.get("storage_properties", {}))
     return IncrementalEtl(spark, table, source, config, config.bookmark_dir(table), at).run(config.bookmark)
 
 
@@ -170,13 +173,15 @@ def run_tables(spark: SparkSession, config: EtlConfig, at: dt.datetime | None =
     Returns the summary (one row per table).  If any table failed and
     ``raise_on_failure``, raises ``EtlFailure`` after all tables ran.
     """
+    from lakeq.streaming.incremental import has_bookmark  # it builds on this module
+
     at = at or utc_now()
     tables = catalog.list_tables(spark, config.input_database, config.input_table_prefix)
 
     def one(table: str) -> TableResult:
         try:
             catalog.check_location(spark, config.input_database, table)
-            if config.bookmark != "disable":
+            if config.bookmark != "disable" or has_bookmark(spark, config.bookmark_dir(table)):
                 return run_bookmarked(spark, table, config, at)
             return run_table(spark, catalog.read_table(spark, config.input_database, table), table, config, at)
         except Exception as exc:

@@ -8,6 +8,7 @@ partition keys recovers them.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,16 +93,14 @@ def table_properties(spark: SparkSession, db: str, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
-def table_storage(spark: SparkSession, db: str, table: str) -> dict[str, str]:
-    """What the catalog says about a table's files: among others ``Location`` and ``Provider``."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)}").collect()
-    details = [r["col_name"] for r in rows].index("# Detailed Table Information")
-    return {r["col_name"]: r["data_type"] for r in rows[details:]}
+def table_storage(spark: SparkSession, db: str, table: str) -> dict:
+    """What the catalog says about a table's files: among others ``location``, ``provider`` and ``storage_properties``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)} AS JSON").first()[0])
 
 
 def check_location(spark: SparkSession, db: str, table: str) -> None:
     """Raise if the table's folder is gone; reading the table would find no rows instead."""
-    location = table_storage(spark, db, table).get("Location")
+    location = table_storage(spark, db, table).get("location")
     if location:
         spark.read.format("binaryFile").load(location)  # looks the path up, reads nothing
 

@@ -16,6 +16,7 @@ Text formats are configured so values survive a round trip unchanged:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeq.config import OUTPUT_FORMATS
@@ -59,6 +60,9 @@ JSON_READ_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
+# Rows that one task writes at most, about, where their number is known.
+ROWS_PER_TASK = 1_000_000
+
 READ_OPTIONS = {"csv": CSV_READ_OPTIONS, "json": JSON_READ_OPTIONS, "parquet": {}, "orc": {}}
 WRITE_OPTIONS = {"csv": CSV_WRITE_OPTIONS, "json": JSON_WRITE_OPTIONS, "parquet": {}, "orc": {}}
 
@@ -95,17 +99,24 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, target: str, fmt: str, mode: str = "append",
                 partition_by: list[str] | tuple[str, ...] = (), dynamic_overwrite: bool = False,
-                rebalance: bool = False, **options: str) -> None:
+                rebalance: bool = False, n_rows: int | None = None, **options: str) -> None:
     """Write ``df`` under ``target`` in one of the four formats.
 
     Partition folders are ``name=value`` in the order given.  With
     ``dynamic_overwrite`` an overwrite replaces only the partitions this write
     touches, which makes re-running a partition's write idempotent.
     ``rebalance`` gathers the rows of each partition folder in few tasks, and
-    so in few files; a large folder still gets several.
+    so in few files; a large folder still gets several.  If the number of rows
+    is known, ``n_rows`` does the same with all cores at work, however small
+    the folders are.
     """
     fmt = check_format(fmt)
-    if rebalance and partition_by:
+    if n_rows is not None and partition_by:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+        # Ranges of folders, where a hash of the row splits the large ones.
+        hashed = [col_of(f.name) for f in df.schema if "map<" not in f.dataType.simpleString()]
+        df = df.repartitionByRange(tasks, *[col_of(c) for c in partition_by], F.xxhash64(*hashed))
+    elif rebalance and partition_by:
         df = df.hint("rebalance", *[col_of(c) for c in partition_by])
     w = df.write.format(fmt).mode(mode).options(**WRITE_OPTIONS[fmt]).options(**options)
     if partition_by:

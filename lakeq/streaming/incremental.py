@@ -20,6 +20,9 @@ The run instant may be one instant per run (the normal case) or a column
 computed from each row, which replays a series of earlier runs at once: rows
 are then grouped by their run instant, and copies never collapse across runs.
 
+Runs of all modes write the same folder levels, so they may alternate over one
+output.  A job that starts to use bookmarks needs a new output folder.
+
 Modes: ``enable`` (the above), ``disable`` (read everything, append; a
 rerun writes the same rows again) and ``pause`` (read what arrived since
 the bookmark and write it, but store nothing, so the next enabled run reads
@@ -72,10 +75,12 @@ class IncrementalSource:
     fmt: str = "parquet"
     file_column: str | None = None   # data column naming the landed file, if the data carries one
     recursive: bool = True           # any folders; if False, ``name=value`` folders are partition columns
+    options: dict[str, str] | None = None  # reader options instead of the format's own, as a declared table states them
 
     def reader(self, spark: SparkSession, stream: bool = False):
         start = spark.readStream if stream else spark.read
-        return (start.format(self.fmt).schema(self.schema).options(**READ_OPTIONS.get(self.fmt, {}))
+        options = READ_OPTIONS.get(self.fmt, {}) if self.options is None else self.options
+        return (start.format(self.fmt).schema(self.schema).options(**options)
                 .option("recursiveFileLookup", str(self.recursive).lower()))
 
 
@@ -97,6 +102,15 @@ class StatePaths:
         return f"{self.root}/batches/{batch_id}"
 
 
+def has_bookmark(spark: SparkSession, state_root: str) -> bool:
+    """Whether a bookmarked run ever began there."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{state_root}/batches")
+        return True
+    except AnalysisException:
+        return False
+
+
 class IncrementalEtl:
     """The bookmarked ETL of one table."""
 
@@ -134,9 +148,9 @@ class IncrementalEtl:
         data = data.withColumn(RUN_AT, instant)
         out, report_path = config.output_dir(self.table), None
 
-        def write(rows: DataFrame, target: str) -> None:
+        def write(rows: DataFrame, target: str, n_rows: int) -> None:
             stamped = with_time_partitions(rows, parts, F.col(RUN_AT)).withColumn(BATCH, F.lit(name))
-            self.write(stamped.select(*[col_of(c) for c in stamped.columns if c != RUN_AT]), target)
+            self.write(stamped.select(*[col_of(c) for c in stamped.columns if c != RUN_AT]), target, n_rows)
 
         weighted = weighted_rows(data, by=[RUN_AT]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -150,20 +164,20 @@ class IncrementalEtl:
                 report_path = etl.write_report(report.withColumn("run_day", utc_date(RUN_AT)).drop(RUN_AT),
                                                f"{config.report_dir(self.table).removesuffix('.json')}_{name}.json", ["run_day"])
             if not (config.enable_quality_checks and config.filter_bad_data):
-                write(data, out)
+                write(data, out, total)
                 return etl.TableResult(self.table, "processed", total, 0, 0, total, report_path, out)
             cleaned = clean_table(data, weighted=weighted, by=[RUN_AT])
-            write(cleaned.kept, out)
+            write(cleaned.kept, out, distinct - dropped)
             if total > distinct:
-                write(cleaned.surplus, config.quarantine_dir(self.table))
+                write(cleaned.surplus, config.quarantine_dir(self.table), total - distinct)
             return etl.TableResult(self.table, "processed", total, total - distinct, dropped, distinct - dropped, report_path, out)
         finally:
             weighted.unpersist()
 
-    def write(self, rows: DataFrame, target: str) -> None:
+    def write(self, rows: DataFrame, target: str, n_rows: int) -> None:
         """Write a batch's rows; a replay replaces the folders of its own batch."""
         write_table(rows, target, self.config.output_format, "overwrite", [*self.config.partition_columns, BATCH],
-                    dynamic_overwrite=True, rebalance=True)
+                    dynamic_overwrite=True, n_rows=n_rows)
 
     def _record(self, batch: DataFrame, at: dt.datetime, batch_id: str) -> None:
         key = col_of(self.source.file_column) if self.source.file_column else F.col(INPUT_FILE)
@@ -218,10 +232,9 @@ class IncrementalEtl:
         return self.process(rows, at, f"pause-{uuid4().hex}")
 
     def _run_disabled(self) -> etl.TableResult:
-        """Read all input and run the plain ETL (append)."""
-        rows = self.source.reader(self.spark).load(self.source.path)
-        at = self.run_instant if isinstance(self.run_instant, dt.datetime) else None
-        return etl.run_table(self.spark, rows, self.table, self.config, at)
+        """Process all input, in the same layout as the other modes."""
+        at = self.run_instant if isinstance(self.run_instant, dt.datetime) else utc_now()
+        return self.process(self.source.reader(self.spark).load(self.source.path), at, f"all-{uuid4().hex}")
 
     # ------------------------------------------------------------ state
 

@@ -67,12 +67,12 @@ def test_a_run_stopped_while_writing_and_restarted_on_the_next_day_writes_each_r
     class Stopped(IncrementalEtl):
         writes = 0
 
-        def write(self, rows, target):
+        def write(self, rows, target, n_rows):
             self.writes += 1
             if self.writes == stop_at:
-                super().write(rows.where("a < 3"), target)
+                super().write(rows.where("a < 3"), target, n_rows)
                 raise InterruptedError("stopped while writing")
-            super().write(rows, target)
+            super().write(rows, target, n_rows)
 
     _land(spark, workdir, [9])
     _job(spark, workdir).run("enable")
@@ -94,3 +94,19 @@ def test_bookmarks_of_all_tables_of_a_job(spark, workdir):
     runs = [[tuple(r) for r in etl.run_tables(spark, config, AT).select("status", "rows_in", "quarantined", "dropped", "rows_out").collect()]
             for _ in range(2)]
     assert runs == [[("processed", 3, 1, 1, 1), ("processed", 1, 0, 0, 1)], [("skipped", 0, 0, 0, 0)] * 2]
+
+
+@pytest.mark.parametrize("fmt,options", [("csv", {"sep": ";", "header": "false"}), ("csv", {"sep": "|", "header": "true"}),
+                                         ("json", {"allowUnquotedFieldNames": "true"})])
+def test_every_mode_reads_a_table_as_it_is_declared(spark, workdir, fmt, options):
+    db = fresh_database(spark, "declared")
+    lines = {"csv": [f"{i}{options.get('sep')}x y" for i in range(3)], "json": [f'{{a: {i}, b: "x y"}}' for i in range(3)]}[fmt]
+    head = [f"a{options['sep']}b"] if options.get("header") == "true" else []
+    spark.createDataFrame([("\n".join(head + lines),)], "value string").coalesce(1).write.text(f"{workdir}/landed")
+    catalog.register_table(spark, db, "raw_t", f"{workdir}/landed", fmt, schema="a int, b string", options=options)
+    for run, mode in enumerate(("pause", "enable", "disable"), 1):
+        config = EtlConfig(input_database=db, output_root=f"{workdir}/lake", bookmark=mode)
+        summary = etl.run_tables(spark, config, AT).first()
+        assert (summary.status, summary.rows_in, summary.rows_out) == ("processed", 3, 3)
+        written = spark.read.parquet(config.output_dir("raw_t"))
+        assert sorted((r.a, r.b) for r in written.collect()) == sorted([(0, "x y"), (1, "x y"), (2, "x y")] * run)

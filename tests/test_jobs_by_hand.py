@@ -1,6 +1,7 @@
 """Jobs and operators on small tables whose results are written out by hand."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from lakeq.config import EtlConfig
 from lakeq.functions.timeparts import time_part, utc_date
 from lakeq.operators import analytics, clean, landing, quality, versions
-from lakeq.plans import etl
+from lakeq.operators.partitioning import backfill_month
+from lakeq.plans import etl, reports
 from lakeq.session import fresh_database
 from lakeq.sources import catalog, crawler, results
-from lakeq.sources.files import read_back
+from lakeq.sources.files import read_back, write_table
 from tests.helpers import multiset, spark_rows
 
 AT = dt.datetime(2024, 3, 31, 23, 30, tzinfo=dt.timezone.utc)
@@ -113,6 +115,20 @@ def test_decimals_widen_to_hold_whole_numbers(spark):
     assert crawler.widen_type(types["i"], types["d"]).simpleString() == "decimal(12,2)"
 
 
+def test_a_backfill_empties_days_without_rows(spark, workdir):
+    keys, schema = ["year", "month", "day"], "n int, year int, month int, day int"
+    first = spark.createDataFrame([(1, 2024, 1, 5), (2, 2024, 1, 6), (3, 2024, 2, 5)], schema)
+    write_table(first, f"{workdir}/t", "parquet", "append", keys)
+    for _ in range(2):
+        backfill_month(spark.createDataFrame([(4, 2024, 1, 5), (5, 2024, 1, 7), (6, 2024, 2, 5)], schema), f"{workdir}/t", "parquet", keys, 2024, 1)
+        assert rows(read_back(spark, f"{workdir}/t", "parquet", schema)) == {(4, 2024, 1, 5), (5, 2024, 1, 7), (3, 2024, 2, 5)}
+
+
+def test_a_preview_shows_rows_of_the_table(spark, sf0001):
+    shown = Counter(spark_rows(reports.preview_customers(spark, sf0001)))
+    assert shown.total() == 10 and shown <= Counter(spark_rows(spark.read.parquet(f"{sf0001}/raw_customers.parquet")))
+
+
 # ---------------------------------------------------------------- saved results and jobs
 
 def test_results_are_found_wherever_they_were_saved(spark, workdir):
