@@ -34,7 +34,7 @@ def ensure_database(spark: SparkSession, db: str) -> str:
     return db
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -63,11 +63,11 @@ def register_table(spark: SparkSession, db: str, name: str, location: str, fmt:
     cols = f"({_columns_ddl(schema)})" if schema is not None else ""
     parts = f"PARTITIONED BY ({', '.join(quote(k) for k in partition_keys)})" if partition_keys else ""
     opts = dict(options or {})
-    opt_sql = f"OPTIONS ({', '.join(f'{_sql_text(k)} {_sql_text(v)}' for k, v in opts.items())})" if opts else ""
+    opt_sql = f"OPTIONS ({', '.join(f'{sql_text(k)} {sql_text(v)}' for k, v in opts.items())})" if opts else ""
     props = dict(properties or {})
-    prop_sql = f"TBLPROPERTIES ({', '.join(f'{_sql_text(k)} = {_sql_text(v)}' for k, v in props.items())})" if props else ""
+    prop_sql = f"TBLPROPERTIES ({', '.join(f'{sql_text(k)} = {sql_text(v)}' for k, v in props.items())})" if props else ""
     spark.sql(f"CREATE TABLE {full} {cols} USING {fmt} {opt_sql} {parts} "
-              f"LOCATION {_sql_text(location)} {prop_sql}")
+              f"LOCATION {sql_text(location)} {prop_sql}")
     if partition_columns(spark, db, name):
         spark.catalog.recoverPartitions(f"{db}.{name}")
     return spark.table(full)
