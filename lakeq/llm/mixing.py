@@ -4,7 +4,8 @@ Each source gets a share of the words of the mix in proportion to its weight,
 but never more than a fixed number of repeats of itself; what a capped source
 cannot take goes to the others.  A document then appears ``floor(rate)``
 times, and once more with the probability of the remaining fraction, decided
-by a hash of the document, so that reruns give the same mix.
+by a hash of the document, so that reruns give the same mix.  Of several seeds
+each source takes the one whose draws come nearest to its target.
 
 Defined results: a NULL text has no words; a NULL source is a source of its
 own, ordered last; rows that repeat an id together with its text share one
@@ -30,14 +31,15 @@ class MixRules:
     share: float = 1.5          # words of the mix, as a multiple of all words
     max_repeats: float = 2.0    # words taken of a source, as a multiple of its own
     seed: int = 20_240_601
+    seeds: int = 32             # seeds that each source tries
 
 
 def source_targets(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """Size and target of each source, in words.
+    """Size and target of each source, in words; ``docs`` have ``source`` and ``size``.
 
     The windows below run over one row per source, not over documents.
     """
-    totals = materialise(docs.groupBy("source").agg(F.sum(n_words(text_of())).alias("source_size")), "source-sizes")
+    totals = materialise(docs.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     ranks = Window.orderBy(F.col("source").asc_nulls_last())
     weights = F.array(*map(F.lit, rules.weights))
     weighed = totals.select("source", "source_size",
@@ -59,20 +61,30 @@ def source_targets(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
                          .otherwise(F.try_divide(rest * F.col("weight"), open_weight)).alias("target"))
 
 
-def chance(*keys: Column, seed: int) -> Column:
-    """A number in [0, 1) that depends on nothing but the keys and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+def _copies(seed: Column) -> Column:
+    """Copies of a document (``key``) in the mix: the whole part of its source's rate, and one more by chance."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "key"), 11) / float(1 << 53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def source_plans(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
+    """Size, target and ``seed`` of each source (named ``of``)."""
+    sized = materialise(docs.select("source", n_words(text_of()).alias("size"), F.xxhash64("doc_id", "text").alias("key")), "document-sizes")
+    targets = materialise(source_targets(sized, rules), "source-targets").withColumnRenamed("source", "of")
+    tried = [F.lit(rules.seed + i) for i in range(rules.seeds)]
+    drawn = (sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "source_size", "target")
+             .agg(F.array(*[F.sum(F.col("size") * _copies(seed)) for seed in tried]).alias("taken")))
+    nearest = F.array_min(F.transform("taken", lambda n, i: F.struct(F.abs(n - F.col("target")).alias("off"), (i + rules.seed).alias("seed"))))
+    return materialise(drawn.select("of", "source_size", "target", nearest["seed"].alias("seed")), "source-plans")
 
 
 def plan_mix(docs: DataFrame, keep: list[str] | None = None, rules: MixRules = MixRules()) -> DataFrame:
     """Each document with its size, its source's size and target, and its number of ``copies`` in the mix."""
-    targets = materialise(source_targets(docs, rules), "source-targets").withColumnRenamed("source", "of")
     sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in (keep or docs.columns)]).alias("row"), "source",
-                        n_words(text_of()).alias("size"), chance(F.col("doc_id"), F.col("text"), seed=rules.seed).alias("draw"))
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of")), "left")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = (F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")).alias("copies")
-    return with_columns(joined.select("row", "size", "source_size", "target", copies), "row",
+                        n_words(text_of()).alias("size"), F.xxhash64("doc_id", "text").alias("key"))
+    joined = sized.join(source_plans(docs, rules), F.col("source").eqNullSafe(F.col("of")), "left")
+    return with_columns(joined.select("row", "size", "source_size", "target", _copies(F.col("seed")).alias("copies")), "row",
                         ["size", "source_size", "target", "copies"])
 
 

@@ -3,12 +3,13 @@
 Every document is measured, quantile sketches of the measures are kept per
 language and source, and a document is rejected when a measure lies far
 outside the quartiles of its own group.  Sketches merge, so tasks summarise
-their rows before anything is shuffled, and groups with too few documents
-borrow the merged sketch of their language, or of the whole corpus.
+their rows before anything is shuffled.  The fewer documents a group has, the
+more its quantiles lean on those of its language, and these on the corpus.
 
 Defined results: a NULL text counts as empty; NULL languages and sources are
 groups of their own; repeated rows are judged alike; columns of the input
-that bear the name of an added column are replaced.
+that bear the name of an added column are replaced; an empty table stays empty;
+very long texts are measured whole.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ class QualityRules:
     for the word length), plus the small slack of the measure.  Most documents
     of a group may have no symbols or repetitions at all, which leaves the
     quartiles no distance; there the documents beyond them widen the range, as
-    long as they follow without a gap.
+    long as they follow without a gap.  A group of ``lean`` documents counts as
+    much as what it leans on; the weight changes with the square of its size.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     reach: float = 4.0
-    min_group: int = 200
+    lean: int = 50
     sketch_k: int = 400
 
 
@@ -126,6 +128,14 @@ def _widen(bound: Column, next_: Column) -> Column:
     return F.when(next_["tail"] <= bound, F.greatest(bound, next_["bound"])).otherwise(bound)
 
 
+def _leaning_quantile(measure: str, rank: float, lean: int) -> Column:
+    """A quantile of a group, drawn to that of its language, which is drawn to that of the corpus."""
+    of = lambda sketch: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(rank))
+    weight = lambda n: F.col(n).cast("double") ** 2 / (F.col(n).cast("double") ** 2 + lean ** 2)
+    wider = of(f"lang_{measure}") * weight("lang_n") + of(f"all_{measure}") * (1 - weight("lang_n"))
+    return of(measure) * weight("n") + wider * (1 - weight("n"))
+
+
 def fences(groups: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The accepted range of each measure per language and source."""
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
@@ -136,9 +146,7 @@ def fences(groups: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame
               .join(F.broadcast(overall)))  # one row
     bounds = []
     for name, (_, slack) in MEASURES.items():
-        sketch = (F.when(F.col("n") >= rules.min_group, F.col(name))
-                  .when(F.col("lang_n") >= rules.min_group, F.col(f"lang_{name}")).otherwise(F.col(f"all_{name}")))
-        low, middle, high, *tails = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75, *TAILS))
+        low, middle, high, *tails = (_leaning_quantile(name, q, rules.lean) for q in (0.25, 0.5, 0.75, *TAILS))
         margin = (high - low) * rules.reach + slack
         if name == "word_length":
             bounds += [(high + margin).alias(f"max_{name}"), (low - margin).alias(f"min_{name}")]

@@ -32,6 +32,8 @@ from lakeq.llm.common import materialise, text_of
 # The split into pre-tokens that belongs to the byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT = 1000
+# Runs of white space, as the rules above see it, that are too long for them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 EDITS = "array<struct<start:int,removed:int,inserted:string>>"
 
@@ -42,14 +44,22 @@ def default_vocabulary() -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoding(vocabulary: str) -> tiktoken.Encoding:
+def _encodings(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """Encodings of texts, and of single pre-tokens."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PRE_TOKENS, "(?s).+"))
 
 
 def count_tokens(text: str, vocabulary: str) -> int:
-    return len(_encoding(vocabulary).encode_ordinary(text))
+    """The number of tokens; a long run of white space is split off first, less the last character if a word follows."""
+    texts, pre_tokens = _encodings(vocabulary)
+    total, start = 0, 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        total += len(texts.encode_ordinary(text[start:blank.start()])) + len(pre_tokens.encode_ordinary(text[blank.start():end]))
+        start = end
+    return total + len(texts.encode_ordinary(text[start:]))
 
 
 def segments(text: str) -> list[str]:

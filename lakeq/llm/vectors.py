@@ -13,9 +13,9 @@ Equal vectors are collapsed first, and large lists are split into blocks that
 are searched in tasks of their own.
 
 Defined results: NULL and zero vectors, and vectors with NULL or non-finite
-components, link with nothing, nor do vectors of another length than most of
-the sample's; repeated rows count as vectors of their own; columns other than
-the id and the embedding are ignored.
+components, link with nothing; vectors link only with others of their length;
+repeated rows count as vectors of their own; an empty table stays empty;
+columns other than the id and the embedding are ignored.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeq.llm.common import materialise
-from lakeq.llm.components import connected_components
+from lakeq.operators.components import connected_components
 
 
 @dataclasses.dataclass(frozen=True)
@@ -115,8 +115,11 @@ def fit_index(sample: np.ndarray, n_vectors: int, rules: IndexRules = IndexRules
     return Index(centroids, books, min(lists, probes), float(np.quantile((some * decoded).sum(axis=1), 1 - rules.target)))
 
 
-def _unit(vectors: np.ndarray, subspaces: int) -> np.ndarray:
-    padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % subspaces)))
+def _unit(vectors: pd.Series, length: int, subspaces: int) -> np.ndarray:
+    """Unit vectors as rows, filled up with zeros to ``length`` and on to a multiple of the subspaces."""
+    padded = np.zeros((len(vectors), length + -length % subspaces))
+    for i, v in enumerate(vectors):
+        padded[i, :len(v)] = v
     padded = padded / np.abs(padded).max(axis=1, keepdims=True)  # so that the norm cannot overflow
     return padded / np.linalg.norm(padded, axis=1, keepdims=True)
 
@@ -129,7 +132,7 @@ def link_members(home: int, rows: pd.DataFrame, index: Index, rules: IndexRules)
     """
     unit = np.stack(rows["unit"].tolist())
     lists = np.stack(rows["lists"].tolist())
-    node, copies, stored = (rows[c].to_numpy() for c in ("node", "copies", "stored"))
+    node, copies, stored, size = (rows[c].to_numpy() for c in ("node", "copies", "stored", "size"))
     members, probing = np.flatnonzero(stored), np.flatnonzero(~stored)
     codes = np.stack(rows["codes"].tolist())[members]
     edges = [np.empty((2, 0), dtype=np.int64)]
@@ -141,7 +144,7 @@ def link_members(home: int, rows: pd.DataFrame, index: Index, rules: IndexRules)
         query, found = query[keep], found[keep]
         for at in range(0, len(query), 100_000):
             a, b = query[at:at + 100_000], found[at:at + 100_000]
-            linked = (unit[a] * unit[b]).sum(axis=1) >= rules.cosine
+            linked = ((unit[a] * unit[b]).sum(axis=1) >= rules.cosine) & (size[a] == size[b])
             elsewhere = (lists[b] == lists[a, :1]).any(axis=1) & (lists[a, 0] < home)
             edges.append(np.stack([a, b])[:, linked & ~elsewhere])
     a, b = np.concatenate(edges, axis=1)
@@ -166,23 +169,23 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str =
     distinct = materialise(rows.where(usable).groupBy("vector").agg(F.min(id_column).alias("id"), F.count("*").alias("copies"))
                            .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     picked = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(rules.sample).toPandas()["vector"]
-    length = int(picked.map(len).mode().iloc[0]) if len(picked) else 0
+    length = distinct.agg(F.max(F.size("vector"))).first()[0]
     linked = distinct.select("id", "copies", "vector", F.lit(None).cast("long").alias("component"), F.lit(0).alias("links"))
     if length:
-        sample = _unit(np.stack([v for v in picked if len(v) == length]), rules.subspaces)
+        sample = _unit(picked, length, rules.subspaces)
         shared = vectors.sparkSession.sparkContext.broadcast(fit_index(sample, distinct.count(), rules))
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    unit = _unit(np.stack(batch["vector"].tolist()), rules.subspaces)
+                    unit = _unit(batch["vector"], length, rules.subspaces)
                     lists = shared.value.nearest(unit)
                     codes = shared.value.encode(unit, lists[:, 0])
-                    yield pd.DataFrame({"node": batch["node"], "copies": batch["copies"], "unit": list(unit),
+                    yield pd.DataFrame({"node": batch["node"], "copies": batch["copies"], "size": batch["vector"].map(len), "unit": list(unit),
                                         "lists": list(lists), "codes": list(codes)})
 
-        placed = (distinct.where(F.size("vector") == length).select("node", "copies", "vector")
-                  .mapInPandas(place, "node long, copies long, unit array<double>, lists array<int>, codes array<short>"))
+        placed = (distinct.select("node", "copies", "vector")
+                  .mapInPandas(place, "node long, copies long, size int, unit array<double>, lists array<int>, codes array<short>"))
         probing = materialise(placed, "placed-vectors").withColumn("list", F.explode("lists"))
         blocks = materialise(probing.groupBy(F.col("list").alias("of")).agg(
             F.ceil(F.count_if(F.col("lists")[0] == F.col("list")) / rules.block).cast("int").alias("store_blocks"),
@@ -190,7 +193,7 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str =
         sized = probing.join(blocks, F.col("list") == F.col("of"))
         own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-        columns = ["list", "node", "copies", "unit", "lists", "codes"]
+        columns = ["list", "node", "copies", "size", "unit", "lists", "codes"]
         # Each block of stored vectors meets each block of probing ones in a task of its own.
         met = (sized.where(F.col("lists")[0] == F.col("list"))
                .select(*columns, F.lit(True).alias("stored"), own("store_blocks").alias("store"), every("probe_blocks").alias("probe"))

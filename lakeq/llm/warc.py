@@ -134,6 +134,24 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri if ":" in uri else f"file://{uri}"))
 
 
+def normalise_file(source: str, target: str) -> tuple[str, int]:
+    """Rewrite one archive into the folder ``target``; returns its new name and its number of records."""
+    store, place = _open(source)
+    out, folder = _open(target)
+    out.create_dir(folder, recursive=True)
+    name = f"{folder}/{re.sub(r'([.]txt|[.]warc)?[.]gz$', '', place.rpartition('/')[2])}.warc.gz"
+    partial = f"{name}.{uuid4().hex}.partial"  # no ending that readers of archives or indexes look for
+    with (store.open_input_stream(place, compression=None) as a,
+          out.open_output_stream(partial, compression=None) as b,
+          out.open_output_stream(f"{partial}-index") as index):
+        n = 0
+        for n, record in enumerate(split_members(a, b), 1):
+            index.write(json.dumps(record | {"archive": name}).encode() + b"\n")
+    out.move(partial, name)
+    out.move(f"{partial}-index", f"{name}.idx")
+    return name, n
+
+
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite every ``.gz`` archive of a folder with one member per record; returns the offset index.
 
@@ -146,20 +164,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
-                store, place = _open(path)
-                out, folder = _open(target)
-                out.create_dir(folder, recursive=True)
-                name = f"{folder}/{re.sub(r'([.]txt|[.]warc)?[.]gz$', '', place.rpartition('/')[2])}.warc.gz"
-                partial = f"{name}.{uuid4().hex}.partial"
-                with (store.open_input_stream(place, compression=None) as a,
-                      out.open_output_stream(partial, compression=None) as b,
-                      out.open_output_stream(f"{partial}.idx") as index):
-                    n = 0
-                    for n, record in enumerate(split_members(a, b), 1):
-                        index.write(json.dumps(record | {"archive": name}).encode() + b"\n")
-                out.move(partial, name)
-                out.move(f"{partial}.idx", f"{name}.idx")
-                yield pd.DataFrame({"archive": [name], "records": [n]})
+                yield pd.DataFrame([normalise_file(path, target)], columns=["archive", "records"])
 
     materialise(files.mapInPandas(run, "archive string, records long"), "archives")
     return read_index(spark, target)

@@ -35,6 +35,7 @@ def test_targets_and_copies(spark):
     expected = filled(sizes)
     assert all(r.source_size == sizes[r.source] and r.target == pytest.approx(expected[r.source]) for r in out)
     assert all(taken[s] == pytest.approx(expected[s], rel=0.1) for s in sizes)
+    assert all(abs(taken[s] - expected[s]) <= 2 * max(r.size for r in out if r.source == s) for s in sizes)
     assert max(r.copies for r in out) <= 2
     assert sorted(map(str, plan.collect())) == sorted(map(str, out))
 

@@ -1,7 +1,7 @@
 import random
 
 from lakeq.llm import quotes, tokens
-from lakeq.llm.components import connected_components
+from lakeq.operators.components import connected_components
 from tests.llm.cases import LARGE_ID, clashing, documents, odd_documents, prose
 
 
@@ -47,6 +47,13 @@ MAILS = [
     (1, 13, 4, ">> The room is free.\n> a lost message said this\nIt isn't free."),
     (1, 14, 5, "Unrelated news."),
     (2, 15, 6, "> Shall we meet on Friday?\nWhich Friday?"),
+    (3, 20, 1, "The lift is broken."),
+    (3, 21, 2, "Use the stairs, please."),
+    (3, 22, 3, "The lift is broken.\nUse the stairs, please."),
+    (3, 23, 4, "> The lift is broken.\n> Use the stairs, please.\nThanks."),
+    (3, 24, 5, "The lift is broken."),
+    (3, 25, 6, "> The lift is broken.\nAgain?"),
+    (3, 26, 7, "> Use the stairs, please.\n> Not known\nNo."),
     (None, 16, 7, None),
     (None, 17, 8, "Hello."),
     (None, 18, 9, ">Hello.\nHello to you."),
@@ -59,10 +66,33 @@ def test_replies_find_their_originals(spark):
     assert out == {
         10: (10, None, 0, "Shall we meet on Friday?\nThe room is free."), 11: (10, 10, 1, "Friday is fine."),
         12: (10, 11, 2, "See you there."), 13: (10, 10, 1, "It isn't free."), 14: (14, None, 0, "Unrelated news."),
-        15: (15, None, 0, "Which Friday?"), 16: (16, None, 0, ""), 17: (17, None, 0, "Hello."), 18: (17, 17, 1, "Hello to you.")}
+        15: (15, None, 0, "Which Friday?"),
+        20: (20, None, 0, "The lift is broken."), 21: (21, None, 0, "Use the stairs, please."),
+        22: (22, None, 0, "The lift is broken.\nUse the stairs, please."), 23: (22, 22, 1, "Thanks."),
+        24: (24, None, 0, "The lift is broken."), 25: (24, 24, 1, "Again?"), 26: (21, 21, 1, "No."), 16: (16, None, 0, ""), 17: (17, None, 0, "Hello."), 18: (17, 17, 1, "Hello to you.")}
     assert quotes.build_conversations(df.limit(0)).collect() == []
 
 
+def test_a_passage_that_many_messages_wrote_leads_to_the_latest(spark):
+    # Made-up mails: every third one says the same, and the next quotes it.
+    mails = [(1, i, i, ["Yes.", f"> Yes.\nReply {i}", f"News {i}"][i % 3]) for i in range(600)]
+    df = spark.createDataFrame(mails, "channel long, message_id long, sent_at long, text string")
+    parents = {r.message_id: r.parent_id for r in quotes.build_conversations(df).collect()}
+    assert parents == {i: i - 1 if i % 3 == 1 else None for i in range(600)}
+
+
+def test_long_runs_of_one_kind_are_counted():
+    path = tokens.default_vocabulary()
+    for blank in (" ", "\n", "\u3000"):
+        for n in (9_999, 10_000, 10_001, 40_000):
+            for text in (f"a{blank * n}b", f"a{blank * n}", f"{blank * n}!"):
+                assert tokens.count_tokens(text, path) == len(tokens._encodings(path)[0].encode_ordinary(text))
+    for sign in (" ", "a", "!", "7"):
+        tree = tokens.TokenTree.of_text(sign * 1_000_000, path)
+        text, _ = tree.edit(sign * 1_000_000, 500_000, 3, "new words", path)
+        assert tree.tokens[1] == tokens.count_tokens(text, path) and tree.chars[1] == len(text)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     draw = random.Random(2)
     path = list(range(100, 160))

@@ -39,6 +39,17 @@ def test_links_equal_brute_force(spark, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in out)
 
 
+def test_vectors_of_rare_lengths_link_too(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.standard_normal(8).tolist()) for i in range(60)] + [(60, [1.0, 2.0, 3.0]), (61, [2.0, 4.0, 6.0])]
+    rows += [(62, [1.0, 2.0, 3.0, 0.0]), (63, [3.0]), (64, [0.5]), (65, [1.0, 2.0, 3.0, 0.001])]
+    out = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    expected = {}
+    for length in {len(v) for _, v in rows}:
+        expected |= brute_force([(i, v) for i, v in rows if len(v) == length])
+    assert {r.vec_id: (r.n_links, r.component_id) for r in out} == expected and expected[61] == (1, 60)
+
+
 def test_tables_without_usable_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert vectors.linked_vectors(spark.createDataFrame([], schema)).collect() == []
@@ -65,6 +76,30 @@ def test_pages_come_back_from_archives(spark, workdir):
     assert {r.target_uri for r in records if r.record_id == urn(1)} == {"http://a/X:y"}
 
 
+def test_files_of_a_lost_task_are_not_read(spark, workdir, monkeypatch):
+    pages = spark.createDataFrame([(i, "http://a/", f"page {i}") for i in range(6)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{workdir}/streams")
+    store, folder = warc._open(f"{workdir}/archives")
+    store.create_dir(folder, recursive=True)
+    source = next(f.path for f in store.get_file_info(warc.fs.FileSelector(warc._open(f"{workdir}/streams")[1])) if f.path.endswith(".gz"))
+
+    class Lost(Exception):
+        pass
+
+    def lose(*_):
+        raise Lost
+
+    # The task is lost once both of its files are written, before they get their names.
+    monkeypatch.setattr(warc, "_open", lambda uri: (type("Store", (), {
+        "create_dir": store.create_dir, "open_input_stream": store.open_input_stream, "open_output_stream": store.open_output_stream,
+        "move": staticmethod(lose)})(), uri))
+    with pytest.raises(Lost):
+        warc.normalise_file(source, folder)
+    monkeypatch.undo()
+    index = warc.normalise_archives(spark, f"{workdir}/streams", f"{workdir}/archives")
+    assert Counter(r.record_id for r in warc.read_records(index, workdir).collect()) == Counter(f"<urn:page:{i}>" for i in range(6))
+
+
 @pytest.mark.parametrize("members", [False, True])
 def test_every_record_becomes_a_member_of_its_own(members):
     records = [f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {n}\r\n\r\n{'z' * n}\r\n\r\n".encode() for n in (0, 5, 3_000_000)]
