@@ -4,7 +4,9 @@ Five stages, each over everything the one before it kept: reject documents of
 poor quality, delete passages that earlier documents have, keep one document
 of each group of near duplicates, mix the sources to their target weights,
 and pack the mix into training sequences.  Every stage is written as Parquet
-and read back, so a lost executor never repeats an earlier stage.
+and read back, so a lost executor never repeats an earlier stage.  Columns that
+the documents have beside the usual ones pass all stages, whatever their names;
+only ``text`` and ``n_chars`` change.  An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ from lakeq.llm.common import WORD, materialise
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that meet the quality rules of their language and source."""
-    return quality.apply_rules(docs).where("kept").select(docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    return quality.apply_rules(packed, ["row", "lang", "source"]).where("kept").select("row.*")
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that were copies throughout go."""
-    cut = linededup.delete_repeated_lines(docs)
+    rest = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"])
+    cut = linededup.delete_repeated_lines(docs.select("doc_id", "text", rest.alias("row")))
     changed = F.col("n_removed") > 0
+    now = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
     return (cut.where(~changed | F.rlike("text", F.lit(WORD)))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+            .select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
