@@ -51,17 +51,17 @@ def with_columns(df: DataFrame, row: str, added: list[str]) -> DataFrame:
     return df.select(*kept, *added)
 
 
-def pair_blocks(members: DataFrame, group: str, order: str, size: int) -> DataFrame:
+def pair_blocks(members: DataFrame, group: str, order: str, size: int, weight: Column) -> DataFrame:
     """Spread each group over tasks such that every two of its members meet in exactly one task.
 
-    A group of ``n`` members falls into ``ceil(n / size)`` blocks by a hash of
-    ``order``; a task gets one block, or two different ones.  Adds ``block``
-    (the row's own), ``left`` and ``right`` (the task's two blocks).  However
-    large a group is, a task holds about two blocks of it.
+    A group whose members weigh ``n`` together falls into ``ceil(n / size)``
+    blocks by a hash of ``order``; a task gets one block, or two different
+    ones.  Adds ``block`` (the row's own), ``left`` and ``right`` (the task's
+    two blocks).  However large a group is, a task holds about two blocks of it.
     """
     # Written, so that the join deals out both of its sides itself and can split a large group.
     counts = materialise(members.groupBy(F.col(group).alias("of")).agg(
-        F.ceil(F.count("*") / size).cast("int").alias("blocks")), "group-sizes")
+        F.ceil(F.sum(weight) / size).cast("int").alias("blocks")), "group-sizes")
     return (members.join(counts, F.col(group) == F.col("of")).drop("of")
             .withColumn("block", F.pmod(F.xxhash64(order), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

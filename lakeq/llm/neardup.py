@@ -12,7 +12,8 @@ similarity, however many closer ones a large group of copies adds.
 Nothing is emitted per pair.  The texts below a trie node are compared with
 one of them, the hub, and carried on as differences from it.  From these, all
 similarities within the group follow exactly, and each text sums up its links.
-Large groups are split so that every two members meet in one task.
+Large groups, and groups of long texts that differ much, are split so that
+every two members meet in one task.
 
 Defined results: texts without words (NULL, empty) link with nothing; shorter
 texts than a shingle count as one shingle; equal texts are always linked; NULL
@@ -37,7 +38,11 @@ from lakeq.operators.components import connected_components
 
 @dataclasses.dataclass(frozen=True)
 class JoinRules:
-    """``depth`` is the longest prefix, ``trees`` the number of tries; the signature has their product."""
+    """``depth`` is the longest prefix, ``trees`` the number of tries; the signature has their product.
+
+    A block of a large group holds about ``block`` texts, and fewer where they
+    differ from their hub by more than ``differing`` shingles each.
+    """
 
     similarity: float = 0.8
     shingle: int = 5
@@ -45,6 +50,7 @@ class JoinRules:
     depth: int = 8
     target_recall: float = 0.999
     block: int = 512
+    differing: int = 4096
     seed: int = 7
 
     def recall(self, similarity: float, depth: int) -> float:
@@ -231,7 +237,9 @@ def verified_links(texts: DataFrame, hashed: DataFrame, edges: DataFrame, rules:
     hubs = members.groupBy("node").agg(F.collect_set("hub").alias("hubs"))  # one per tree at most, and itself
     members = members.join(hubs, "node").join(texts.select("node", "copies"), "node")
     fields = ["node", "block", "copies", "hub_size", "removed", "added", "difference", "hubs"]
-    groups = (pair_blocks(members, "hub", "node", rules.block).groupBy("hub", "left", "right")
+    # Long texts that differ much weigh more, so that the memory of a task is bounded and not just its number of texts.
+    weight = F.greatest(F.lit(1.0), F.size("difference") / rules.differing)
+    groups = (pair_blocks(members, "hub", "node", rules.block, weight).groupBy("hub", "left", "right")
               .agg(F.collect_list(F.struct(*fields)).alias("members"))
               .select("hub", (F.col("left") != F.col("right")).alias("across"), *[F.col("members")[c].alias(c) for c in fields]))
 

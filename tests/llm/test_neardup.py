@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from lakeq.llm import neardup
+from lakeq.llm import common, neardup
 from tests.llm.cases import clashing, documents, odd_documents, prose
 
 
@@ -56,6 +56,17 @@ def test_groups_split_over_tasks_lose_no_link(spark):
     assert found(spark, rows, block=7) == brute_force(rows)
 
 
+def test_groups_of_long_texts_are_split_by_their_differences(spark):
+    rows = list(enumerate(variants(5, 40, 4)))
+    members = spark.createDataFrame([(1, i, 9.0 if i < 20 else 1.0) for i in range(100)], "g int, i int, w double")
+    blocks = common.pair_blocks(members, "g", "i", 10, members["w"])
+    assert blocks.agg({"left": "max"}).first()[0] == 25  # 260 in blocks of 10
+    pairs = blocks.alias("a").join(blocks.alias("b"), ["g", "left", "right"]).where(
+        "a.i < b.i AND (left = right OR a.block != b.block)").groupBy("a.i", "b.i").count()
+    assert [tuple(r) for r in pairs.groupBy("count").count().toDF("times", "pairs").collect()] == [(1, 4950)]
+    assert found(spark, rows, differing=1, block=16) == brute_force(rows)
+
+
 def test_a_large_group_hides_no_link_near_the_threshold(spark):
     def exchanged(seed, n_words, *places):
         words = prose(seed, n_words).split()
