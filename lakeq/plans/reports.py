@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from lakeq.config import EtlConfig
 from lakeq.functions.columns import any_null_or_nan
 from lakeq.functions.timeparts import utc_date
-from lakeq.operators import analytics, clean, landing, quality, versions
+from lakeq.operators import analytics, clean, landing, quality
 from lakeq.operators.partitioning import backfill_month
 from lakeq.plans import etl
+from lakeq.plans.buckets import BucketedTable, id_ranges
 from lakeq.plans.lake import (CUSTOMERS, LANDING_LOG, POINT_OF_SALE, RAW_TABLES, RUN_AT, RUN_ID,
                               SALES_EXTRACT, TRANSACTIONS, dataset, register_datasets)
 from lakeq.session import run_folder
@@ -125,36 +126,26 @@ def raw_sources_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versions
 
-def _merge_in_waves(spark: SparkSession, rows: DataFrame, keys: list[str], order: list[str],
+def _merge_in_waves(spark: SparkSession, rows: DataFrame, key: str, order: list[str],
                     wave_col: F.Column, name: str) -> DataFrame:
-    """Upsert ``rows`` into a Parquet target in two waves.
-
-    Each merge writes a new version folder of the target, so a reader never
-    sees a half-written table.
-    """
-    root = run_folder(spark, name)
-    first = rows.where(wave_col)
-    second = rows.where(~wave_col | wave_col.isNull())
-    target = None
-    for i, batch in enumerate([first, second]):
-        merged = versions.merge_latest(target, batch, keys, order)
-        path = f"{root}/version={i}"
-        merged.write.mode("overwrite").parquet(path)
-        target = spark.read.parquet(path)
-    return target
+    """Upsert ``rows`` into a bucketed table in two waves."""
+    table = BucketedTable(spark, run_folder(spark, name), rows.schema, [key], order, id_ranges(key))
+    table.merge(rows.where(wave_col))
+    table.merge(rows.where(~wave_col | wave_col.isNull()))
+    return table.rows()
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id's last-landed version, merged file batch by file batch."""
     tx = dataset(spark, data_dir, TRANSACTIONS)
-    return _merge_in_waves(spark, tx, ["transaction_id"], ["ingested_at", "source_file"],
+    return _merge_in_waves(spark, tx, "transaction_id", ["ingested_at", "source_file"],
                            F.col("year") < 2024, "latest_transactions")
 
 
 def current_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last-landed version, merged batch by batch into a current table."""
     customers = dataset(spark, data_dir, CUSTOMERS).drop("source_file")
-    return _merge_in_waves(spark, customers, ["customer_id"], ["ingested_at"],
+    return _merge_in_waves(spark, customers, "customer_id", ["ingested_at"],
                            F.col("ingested_at") < F.lit("2024-01-01").cast("timestamp"), "current_customers")
 
 

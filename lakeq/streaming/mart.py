@@ -3,9 +3,9 @@
 Each run reads the files that are new, merges their complete rows into the
 current version of every transaction, and sums these up again by month.  A
 correction thus replaces what it corrects, and the order of files doesn't
-matter.  Versions and summary are written under the number of the batch: a
-batch that is replayed after a stop starts from the same earlier version and
-replaces its own files.
+matter.  The versions lie in buckets of ids, of which a batch rewrites those it
+touches.  A batch that is replayed after a stop merges the same rows again,
+which changes nothing, and replaces its own summary.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeq.operators.analytics import month_start
 from lakeq.operators.clean import drop_incomplete
-from lakeq.operators.versions import merge_latest
+from lakeq.plans.buckets import BucketedTable, id_ranges
 from lakeq.streaming.incremental import IncrementalSource
 
 ORDER = ["ingested_at", "source_file", "amount", "transaction_date"]
@@ -26,13 +26,11 @@ class RevenueMart:
 
     def __init__(self, spark: SparkSession, source: IncrementalSource, root: str):
         self.spark, self.source, self.root = spark, source, root.rstrip("/")
+        self.versions = BucketedTable(spark, f"{self.root}/versions", source.schema, ["transaction_id"], ORDER, id_ranges("transaction_id"))
 
     def _merge(self, batch: DataFrame, number: int) -> None:
-        earlier = self.spark.read.parquet(f"{self.root}/versions/{number - 1}") if number else None
-        merged = merge_latest(earlier, drop_incomplete(batch), ["transaction_id"], ORDER)
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/{number}")
-        current = self.spark.read.schema(merged.schema).parquet(f"{self.root}/versions/{number}")
-        (current.groupBy(month_start(F.col("transaction_date")).alias("month"))
+        self.versions.merge(drop_incomplete(batch))
+        (self.versions.rows().groupBy(month_start(F.col("transaction_date")).alias("month"))
          .agg(F.count("*").alias("sales"), F.sum("amount").alias("revenue")).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/summary/batch={number}"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeq.operators import dependencies, drift, history, matching
 from lakeq.plans import insights
+from lakeq.plans.buckets import BucketedTable, id_ranges
 from lakeq.plans.replay import ReplayableTable
 from lakeq.session import fresh_database
 from lakeq.sources import catalog, layout
@@ -188,3 +189,41 @@ def test_resent_rows_are_dropped_within_the_window(spark, data_dir, workdir, wav
     job.update()
     sql = insights.RESENT_TRANSACTIONS_DROPPED_SQL.replace("FROM raw_transactions", "FROM raw_transactions WHERE ingested_at < '2025-01-01'")
     same(spark, job.kept(), data_dir, sql)
+
+
+def test_merges_rewrite_the_buckets_of_their_ids(spark, data_dir):
+    same(spark, insights.merge_costs(spark, data_dir), data_dir, insights.MERGE_COSTS_SQL)
+
+
+def test_latest_versions_equal_sql_after_merges_in_any_order(spark, data_dir, workdir):
+    rows = spark.read.parquet(f"{data_dir}/raw_transactions.parquet")
+    order = ["ingested_at", "source_file"]
+    spread = rows.agg(F.max("transaction_id") - F.min("transaction_id")).first()[0]
+    table = BucketedTable(spark, workdir, rows.schema, ["transaction_id"], order, id_ranges("transaction_id", spread // 5))
+    for wave in ("month > 8", "false", "coalesce(month <= 8, true)", "year = 2023"):
+        table.merge(rows.where(wave))
+    rest = [c for c in rows.columns if c not in ("transaction_id", *order)]
+    ranks = ", ".join(f"{c} DESC NULLS LAST" for c in order + rest)
+    same(spark, table.rows(), data_dir,
+         f"SELECT * FROM raw_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {ranks}) = 1")
+
+
+def test_a_merge_shows_as_a_whole_or_not_at_all(spark, workdir, monkeypatch):
+    schema = "id long, v int, at int"
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    table = BucketedTable(spark, workdir, frame().schema, ["id"], ["at"], id_ranges("id", 10))
+    assert table.rows().collect() == [] and table.merge(frame()) == 0
+    assert table.merge(frame((1, 1, 1), (2, 1, 1), (25, 1, 1), (None, 1, 1))) == 3
+    before, files = table.rows(), set(table.rows().inputFiles())
+
+    def stop(*_, **__):
+        raise InterruptedError("stopped")
+    update = frame((2, 2, 2), (31, 2, 2), (1, 0, 0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "createDataFrame", stop)  # the merge is written, its note is not
+        table.merge(update)
+    assert set(table.rows().inputFiles()) == files
+    assert table.merge(update) == 2 and table.buckets() == 4
+    assert Counter(spark_rows(table.rows())) == Counter([(1, 1, 1), (2, 2, 2), (25, 1, 1), (31, 2, 2), (None, 1, 1)])
+    assert len(files & set(table.rows().inputFiles())) == 2
+    assert Counter(spark_rows(before)) == Counter([(1, 1, 1), (2, 1, 1), (25, 1, 1), (None, 1, 1)])
