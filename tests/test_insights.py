@@ -115,6 +115,25 @@ def test_keys_equal_those_of_trying_every_set(spark, data_dir):
     assert dependencies.candidate_keys(spark.createDataFrame([(1,), (1,)], "a int")) == []
 
 
+def test_keys_are_found_without_a_pass_for_each_number_of_columns(spark):
+    n = 10
+    rows = [tuple(int(i == j) for j in range(n)) for i in range(n + 1)]  # the last row differs from each other one in a single column
+    df = spark.createDataFrame(rows, [f"a{i}" for i in range(n)])
+    spark.sparkContext.setJobGroup("keys", "search")
+    try:
+        found = dependencies.candidate_keys(df)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("keys")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [tuple(df.columns)] and len(jobs) <= 2 * n
+
+
+def test_keys_that_few_rows_do_not_rule_out(spark):
+    # Rows 2i and 2i + 1 agree in b, and only rows 0 and 700 in a, which hardly any probe holds.
+    df = spark.sql("SELECT IF(id = 700, 0, id) AS a, id DIV 2 AS b, IF(id = 700, 5, 6) AS c FROM range(1000)")
+    assert dependencies.candidate_keys(df, probe=10) == [("a", "b"), ("a", "c")]
+
+
 def test_drift_equals_a_plain_comparison(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/raw_sales_data.parquet").collect()
     order = lambda v: (v is not None, v != v, 0 if v is None or v != v else v)
