@@ -25,6 +25,9 @@ from lakeq.sources.files import read_back, write_table
 
 COPY = "_lakeq_copy"
 
+# Text takes several times the room of Parquet, so copies that only Spark reads again are compressed; each file is one task's.
+COMPRESSED = {"csv": {"compression": "gzip"}, "json": {"compression": "gzip"}}
+
 
 def written_schema(df: DataFrame, parts: list[str] | tuple[str, ...], at: dt.datetime) -> T.StructType:
     """Schema of the rows the ETL writes for ``df``: time parts replaced or appended."""
@@ -153,12 +156,12 @@ def format_round_trips(spark: SparkSession, data_dir: str, parallelism: int = 4)
 
     def first(job):
         table, fmt = job
-        write_table(sources[table], f"{root}/{table}/{fmt}", fmt, "overwrite")
+        write_table(sources[table], f"{root}/{table}/{fmt}", fmt, "overwrite", **COMPRESSED.get(fmt, {}))
 
     def second(job):
         table, fmt1, fmt2 = job
         once = read_back(spark, f"{root}/{table}/{fmt1}", fmt1, schema=sources[table].schema)
-        write_table(once, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, "overwrite")
+        write_table(once, f"{root}/{table}/{fmt1}-{fmt2}", fmt2, "overwrite", **COMPRESSED.get(fmt2, {}))
 
     firsts = [(t, f) for t in sources for f in OUTPUT_FORMATS]
     seconds = [(t, f1, f2) for t, f1 in firsts for f2 in OUTPUT_FORMATS]

@@ -10,7 +10,7 @@ from lakeq.config import EtlConfig
 from lakeq.functions.timeparts import time_part, utc_date
 from lakeq.operators import analytics, clean, landing, quality, versions
 from lakeq.operators.partitioning import backfill_month
-from lakeq.plans import etl, reports
+from lakeq.plans import etl, etl_jobs, reports
 from lakeq.session import fresh_database
 from lakeq.sources import catalog, crawler, results
 from lakeq.sources.files import read_back, write_table
@@ -158,3 +158,11 @@ def test_job_over_a_database_with_a_missing_folder(spark, workdir, fmt):
     report = spark.read.schema(quality.REPORT_SCHEMA).json(f"{workdir}/reports/raw_good_one.json").first()
     assert (report.total_records, report.duplicates, report.null_records) == (4, 1, 1)
     assert EtlConfig(output_root=workdir, quality_report_path="reports", run_id="jr_one").report_dir("raw_good").endswith("reports/raw_good_one.json")
+
+
+def test_text_copies_of_a_round_trip_are_compressed(spark, sf0001, workdir, monkeypatch):
+    monkeypatch.setattr(etl_jobs, "run_folder", lambda *_: workdir)
+    assert etl_jobs.format_round_trips(spark, sf0001).where("NOT matches").isEmpty()
+    names = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(workdir).select("path").collect()]
+    text = [n for n in names if ".csv" in n or ".json" in n]
+    assert text and all(n.endswith(".gz") for n in text)
