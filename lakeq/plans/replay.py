@@ -13,6 +13,7 @@ and none is lost.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +53,15 @@ class ReplayableTable:
 
     def first_load(self, rows: DataFrame, accepts: Column) -> None:
         """One copy of each distinct accepted row is processed; refused rows and surplus copies go to the quarantine."""
-        weighted = weighted_rows(rows).withColumn("_accepted", F.coalesce(accepts, F.lit(False)).cast("int"))
-        self._write(weighted.where("_accepted = 1").drop("_accepted", WEIGHT), "processed", "first")
-        aside = weighted.withColumn(WEIGHT, F.col(WEIGHT) - F.col("_accepted")).drop("_accepted")
-        self._write(replicate(aside, WEIGHT), "quarantine", "first")
+        # Kept, so that the rows are grouped once for both.
+        weighted = (weighted_rows(rows).withColumn("_accepted", F.coalesce(accepts, F.lit(False)).cast("int"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._write(weighted.where("_accepted = 1").drop("_accepted", WEIGHT), "processed", "first")
+            aside = weighted.withColumn(WEIGHT, F.col(WEIGHT) - F.col("_accepted")).drop("_accepted")
+            self._write(replicate(aside, WEIGHT), "quarantine", "first")
+        finally:
+            weighted.unpersist()
 
     def processed(self) -> DataFrame:
         return self._read("processed")

@@ -246,3 +246,18 @@ def test_a_merge_shows_as_a_whole_or_not_at_all(spark, workdir, monkeypatch):
     assert Counter(spark_rows(table.rows())) == Counter([(1, 1, 1), (2, 2, 2), (25, 1, 1), (31, 2, 2), (None, 1, 1)])
     assert len(files & set(table.rows().inputFiles())) == 2
     assert Counter(spark_rows(before)) == Counter([(1, 1, 1), (2, 1, 1), (25, 1, 1), (None, 1, 1)])
+
+
+def test_a_first_load_groups_the_rows_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        read.add(1)
+        return i
+
+    rows = spark.range(0, 50, 1, 2).select(counted("id").alias("id"), F.lit(1).alias("part"))
+    table = ReplayableTable(spark, workdir, rows.schema, ["part"])
+    table.first_load(rows, F.col("id") < 30)
+    assert read.value == 50
+    assert {r.id for r in table.processed().collect()} == {*range(30)} and {r.id for r in table.quarantined().collect()} == {*range(30, 50)}
