@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeq.functions.columns import col_of
-from lakeq.operators.versions import merge_latest
+from lakeq.operators.versions import latest_by_key
 from lakeq.sources.files import write_table
 
 BUCKET = "in_bucket"
+PART = "in_file"
 NOTE = "merge long, bucket long, folder string"
 IDS_PER_BUCKET = 10_000_000
 FILES_PER_BUCKET = 8  # written side by side, as a merge may touch a single bucket
@@ -66,10 +67,14 @@ class BucketedTable:
         number, folders = self._places()
         touched = [r[0] for r in updates.select(self.bucket).distinct().collect()]  # no longer than the list of buckets
         if touched:
-            merged = merge_latest(self._read([folders[b] for b in touched if b in folders]), updates, self.keys, self.order)
             written = f"merges/{uuid.uuid4().hex}"
+            # The updates are reduced to a row per key first.  Then all rows are dealt out once, as their files need it,
+            # and versions of a key meet there.
+            latest = latest_by_key(updates.select(*[col_of(f.name) for f in self.schema]), self.keys, self.order)
             part = F.pmod(F.xxhash64(*[col_of(k) for k in self.keys]), F.lit(FILES_PER_BUCKET))
-            write_table(merged.withColumn(BUCKET, self.bucket).repartition(F.col(BUCKET), part),
+            dealt = (self._read([folders[b] for b in touched if b in folders]).unionByName(latest)
+                     .withColumn(BUCKET, self.bucket).withColumn(PART, part).repartition(BUCKET, PART))
+            write_table(latest_by_key(dealt, [BUCKET, PART, *self.keys], self.order).drop(PART),
                         f"{self.root}/{written}", "parquet", partition_by=[BUCKET])
             note = pa.table({"merge": [number + 1] * len(touched), "bucket": touched, "folder": [f"{written}/{BUCKET}={b}" for b in touched]})
             # One file, so that it appears as a whole.

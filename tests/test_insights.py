@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeq.operators import dependencies, drift, history, matching
-from lakeq.plans import insights
+from lakeq.plans import buckets, insights
 from lakeq.plans.buckets import BucketedTable, id_ranges
 from lakeq.plans.replay import ReplayableTable
 from lakeq.session import fresh_database
 from lakeq.sources import catalog, layout
+from lakeq.sources.files import write_table
 from lakeq.streaming.incremental import IncrementalSource
 from lakeq.streaming.resent import ResentFilter
 from tests.helpers import multiset, spark_rows
@@ -261,3 +262,19 @@ def test_a_first_load_groups_the_rows_once(spark, workdir):
     table.first_load(rows, F.col("id") < 30)
     assert read.value == 50
     assert {r.id for r in table.processed().collect()} == {*range(30)} and {r.id for r in table.quarantined().collect()} == {*range(30, 50)}
+
+
+def test_a_merge_deals_out_the_rows_of_its_buckets_once(spark, workdir, monkeypatch):
+    plans = []
+
+    def write(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_table(rows, *args, **kwargs)
+
+    monkeypatch.setattr(buckets, "write_table", write)
+    rows = spark.range(20).select("id", F.lit(1).alias("version"))
+    table = BucketedTable(spark, workdir, rows.schema, ["id"], ["version"], id_ranges("id", 10))
+    table.merge(rows)
+    table.merge(rows.where("id < 15").withColumn("version", F.lit(2)))
+    assert plans[1].partition("Union")[0].count("Exchange") == 1
+    assert {tuple(r) for r in table.rows().collect()} == {(i, 2 if i < 15 else 1) for i in range(20)}
