@@ -177,7 +177,7 @@ class IncrementalEtl:
     def write(self, rows: DataFrame, target: str, n_rows: int) -> None:
         """Write a batch's rows; a replay replaces the folders of its own batch."""
         write_table(rows, target, self.config.output_format, "overwrite", [*self.config.partition_columns, BATCH],
-                    dynamic_overwrite=True, n_rows=n_rows)
+                    dynamic_overwrite=True, n_rows=n_rows, one_folder=not callable(self.run_instant))
 
     def _record(self, batch: DataFrame, at: dt.datetime, batch_id: str) -> None:
         key = col_of(self.source.file_column) if self.source.file_column else F.col(INPUT_FILE)

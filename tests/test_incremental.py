@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lakeq.config import EtlConfig
 from lakeq.plans import etl
@@ -110,3 +111,19 @@ def test_every_mode_reads_a_table_as_it_is_declared(spark, workdir, fmt, options
         assert (summary.status, summary.rows_in, summary.rows_out) == ("processed", 3, 3)
         written = spark.read.parquet(config.output_dir("raw_t"))
         assert sorted((r.a, r.b) for r in written.collect()) == sorted([(0, "x y"), (1, "x y"), (2, "x y")] * run)
+
+
+def test_rows_of_one_run_instant_are_computed_once_when_written(spark, workdir):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    parts = {"year": F.lit(2024), "month": F.lit(1), "day": F.lit(25), "etl_batch": F.lit("b0")}
+    rows = spark.range(50).select(counted("id").alias("a")).withColumns(parts)
+    job = _job(spark, workdir)
+    job.write(rows, job.config.output_dir("t"), 50)
+    assert computed.value == 50
+    assert _written(spark, job) == [(v, 25) for v in range(50)]
