@@ -40,6 +40,21 @@ def test_nan_survives_json_and_csv(spark, workdir):
             multiset(spark_rows(df))
 
 
+def test_many_rows_are_computed_once_to_be_written_to_their_folders(spark, workdir):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def folder(i):
+        computed.add(1)
+        return i % 3
+
+    df = spark.range(60).withColumn("folder", folder("id"))
+    write_table(df, f"{workdir}/out", "parquet", "append", ["folder"], n_rows=2_000_000)
+    assert computed.value == 60
+    back = read_back(spark, f"{workdir}/out", "parquet")
+    assert multiset(spark_rows(back)) == multiset((i, i % 3) for i in range(60))
+
+
 @pytest.fixture()
 def sales(spark):
     rows = [(1, "a", 10)] * 3 + [(2, None, 20)] * 2 + [(3, "", 30), (4, " ", 30), (5, "", None)]

@@ -62,6 +62,13 @@ def test_dates_are_utc_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_utc_dates_at_the_edges_of_days(spark):
+    edges = spark.sql("SELECT explode(array(TIMESTAMP '1969-12-31 23:59:59.999999Z', TIMESTAMP '1970-01-01 00:00:00Z', "
+                      "TIMESTAMP '1900-02-28 23:59:59.999999Z', TIMESTAMP '2024-02-29 23:59:59.999999Z', NULL)) AS at")
+    assert rows(edges.select(utc_date("at"), time_part("day", F.col("at")))) == {
+        (dt.date(1969, 12, 31), 31), (dt.date(1970, 1, 1), 1), (dt.date(1900, 2, 28), 28), (dt.date(2024, 2, 29), 29), (None, None)}
+
+
 # ---------------------------------------------------------------- rows and versions
 
 def test_replicate_spreads_the_copies_of_one_row(spark):
